@@ -96,22 +96,27 @@ def currency_values(m: Column) -> dict[str, Column]:
     }
 
 
-def reject_reason(m: Column, fields: tuple[str, ...], typed: dict[str, Column], country: Column | None) -> Column:
-    """First failing rule: key_mismatch, null_value, bad_value, too_long; null when valid."""
-    any_bad = F.lit(False)
-    for c in typed.values():
-        any_bad = any_bad | c.isNull()
-    reason = F.when(m.isNull() | ~keys_are(m, fields), F.lit(KEY_MISMATCH))
-    reason = reason.when(has_null_value(m), F.lit(NULL_VALUE)).when(any_bad, F.lit(BAD_VALUE))
-    if country is not None:
-        reason = reason.when(F.length(country) > MAX_COUNTRY_STAGING, F.lit(TOO_LONG))
-    return reason
-
+def checked_columns(m: Column, fields: tuple[str, ...], values) -> list[Column]:
+    """Typed values of a payload map plus the facts its reject reason needs.
 
-def transaction_reason(m: Column) -> Column:
-    typed = transaction_values(m)
-    return reject_reason(m, TRANSACTION_FIELDS, typed, typed["country"])
+    Select these from a column holding the parsed map, then derive the
+    reason from them with :func:`reason_of`, so each rule runs once per row.
+    """
+    typed = values(m)
+    return [
+        *[c.alias(n) for n, c in typed.items()],
+        (m.isNull() | ~keys_are(m, fields)).alias("_key_mismatch"),
+        has_null_value(m).alias("_null_value"),
+    ]
 
 
-def currency_reason(m: Column) -> Column:
-    return reject_reason(m, CURRENCY_FIELDS, currency_values(m), None)
+def reason_of(typed_names: list[str], country: str | None) -> Column:
+    """The first failing rule, from columns projected by :func:`checked_columns`."""
+    any_bad = F.lit(False)
+    for n in typed_names:
+        any_bad = any_bad | F.col(n).isNull()
+    reason = F.when(F.col("_key_mismatch"), F.lit(KEY_MISMATCH)).when(F.col("_null_value"), F.lit(NULL_VALUE))
+    reason = reason.when(any_bad, F.lit(BAD_VALUE))
+    if country is not None:
+        reason = reason.when(F.length(F.col(country)) > MAX_COUNTRY_STAGING, F.lit(TOO_LONG))
+    return reason

@@ -33,11 +33,11 @@ def vault_daily_load(
 
 
 def vault_daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring an empty vault up to date, then run the daily job for the newest day twice.
+    """Bring an empty vault up to date, then run the daily job for the newest day.
 
     All days before the newest are caught up with the set-based load, which
     inserts exactly what loading them one by one would; the newest day then
-    goes through the daily job, and a second run of it inserts nothing.
+    goes through the daily job.  Rerunning a day inserts nothing.
     """
     use_utc(spark)
     tx = read_table(spark, data_dir, "stg_transactions")
@@ -49,7 +49,6 @@ def vault_daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(days) > 1:
         vault.load_range(spark, tx, cur, vault_dir, days[0], days[-2])
     vault.load_day(spark, tx, cur, vault_dir, days[-1])
-    vault.load_day(spark, tx, cur, vault_dir, days[-1])
     return vault.vault_counts(spark, vault_dir)
 
 
@@ -142,8 +141,7 @@ def daily_run(
     cur_after = stg_currencies.select(*stg_currencies.columns).unionByName(new_cur)
 
     touched = set(vault.event_days(new_tx, new_cur)) | {day}
-    for d in sorted(touched):
-        vault.load_day(spark, tx_after, cur_after, f"{warehouse}/vault", d)
+    vault.load_days(spark, tx_after, cur_after, f"{warehouse}/vault", touched)
 
     refresh = set(touched)
     earliest_rate = new_cur.agg(F.min(utc_date("date_update"))).collect()[0][0]
@@ -164,19 +162,17 @@ def _read_staged(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the latest sent day of landing against the given staging and ledger."""
+    """Run the latest event day of staging as the logical day, against the given landing and ledger."""
     use_utc(spark)
-    landing = read_table(spark, data_dir, "landing_messages")
-    last_sent = landing.agg(F.max("sent_dttm")).collect()[0][0]
-    day = spark.range(1).select(utc_date(F.lit(last_sent))).collect()[0][0]
+    tx = read_table(spark, data_dir, "stg_transactions")
+    day = tx.agg(F.max(utc_date("transaction_dt"))).collect()[0][0]
     result, _ = daily_run(
         spark,
-        landing,
+        read_table(spark, data_dir, "landing_messages"),
         read_table(spark, data_dir, "load_progress"),
-        read_table(spark, data_dir, "stg_transactions"),
+        tx,
         read_table(spark, data_dir, "stg_currencies"),
         day,
         run_dir(spark, "daily_run"),
     )
     return result
-

@@ -240,6 +240,32 @@ def load_day(
     load_rows(spark, vault_rows(tx, cur, currency_sources), vault_dir)
 
 
+def load_days(
+    spark: SparkSession,
+    transactions: DataFrame,
+    currencies: DataFrame,
+    vault_dir: str,
+    days: Iterable[dt.date],
+    currency_sources: Iterable[str] = ALL_CURRENCY_SOURCES,
+) -> None:
+    """Load several event days at once, exactly as loading them one by one in ascending order.
+
+    Day by day, a key is inserted on the first of these days that shows it
+    (unless the vault already holds it) with that day's first event; the
+    set-based load of all their rows picks the same row per key.  The day
+    filter is a disjunction of instant ranges, pushed to the Parquet scan.
+    """
+    wanted = sorted(set(days))
+    if not wanted:
+        return
+    tx_filter = on_utc_days("transaction_dt", wanted[0])
+    cur_filter = on_utc_days("date_update", wanted[0])
+    for d in wanted[1:]:
+        tx_filter = tx_filter | on_utc_days("transaction_dt", d)
+        cur_filter = cur_filter | on_utc_days("date_update", d)
+    load_rows(spark, vault_rows(transactions.where(tx_filter), currencies.where(cur_filter), currency_sources), vault_dir)
+
+
 def load_range(
     spark: SparkSession,
     transactions: DataFrame,
@@ -284,8 +310,17 @@ def read_vault(spark: SparkSession, vault_dir: str, name: str) -> DataFrame:
 
 
 def vault_counts(spark: SparkSession, vault_dir: str) -> DataFrame:
-    rows = [(name, read_vault(spark, vault_dir, name).count()) for name in VAULT_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """Row count of each vault table, in one job over the nine tables."""
+    counts = [
+        read_vault(spark, vault_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in VAULT_TABLES
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def event_days(transactions: DataFrame, currencies: DataFrame) -> list[dt.date]:

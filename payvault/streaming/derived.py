@@ -19,13 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payvault.functions.temporal import utc_date
-from payvault.functions.validation import (
-    currency_reason,
-    currency_values,
-    transaction_reason,
-    transaction_values,
-)
-from payvault.model import CURRENCY, STATUS_DONE, TRANSACTION
+from payvault.functions.validation import checked_columns, currency_values, reason_of, transaction_values
+from payvault.model import CURRENCY, CURRENCY_FIELDS, STATUS_DONE, TRANSACTION, TRANSACTION_FIELDS
 from payvault.plans.rates import newest_rates
 from payvault.session import run_dir, use_utc
 from payvault.sources.tables import table_path
@@ -50,20 +45,20 @@ STAGED_STREAM_COLUMNS = [
 
 def checked_transactions(landed: DataFrame) -> DataFrame:
     """TRANSACTION envelopes with typed columns and a reject reason (null when valid)."""
-    m = F.col("payload")
-    typed = transaction_values(m)
-    return landed.where(F.col("object_type") == F.lit(TRANSACTION)).select(
-        "object_id", "sent_dttm", F.to_json("payload").alias("payload_json"), transaction_reason(m).alias("reason"),
-        *[c.alias(n) for n, c in typed.items()],
+    names = list(transaction_values(F.col("payload")).keys())
+    checked = landed.where(F.col("object_type") == F.lit(TRANSACTION)).select(
+        "object_id", "sent_dttm", F.to_json("payload").alias("payload_json"),
+        *checked_columns(F.col("payload"), TRANSACTION_FIELDS, transaction_values),
     )
+    return checked.select("object_id", "sent_dttm", "payload_json", reason_of(names, "country").alias("reason"), *names)
 
 
 def checked_currencies(landed: DataFrame) -> DataFrame:
-    m = F.col("payload")
-    typed = currency_values(m)
-    return landed.where(F.col("object_type") == F.lit(CURRENCY)).select(
-        "object_id", "sent_dttm", currency_reason(m).alias("reason"), *[c.alias(n) for n, c in typed.items()]
+    names = list(currency_values(F.col("payload")).keys())
+    checked = landed.where(F.col("object_type") == F.lit(CURRENCY)).select(
+        "object_id", "sent_dttm", *checked_columns(F.col("payload"), CURRENCY_FIELDS, currency_values)
     )
+    return checked.select("object_id", "sent_dttm", reason_of(names, None).alias("reason"), *names)
 
 
 def staged_transactions(landed: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def test_daily_loads_equal_backfill_and_reruns_add_nothing(spark, sf001, tmp_pat
     before = dict(spark_rows(loads.vault_daily_load(spark, tx, cur, daily_dir, days)))
     vault.load_day(spark, tx, cur, daily_dir, days[len(days) // 2])
     assert dict(spark_rows(vault.vault_counts(spark, daily_dir))) == before
+    picked = str(tmp_path / "picked")
+    vault.load_days(spark, tx, cur, picked, [days[1], days[3], days[4]])
+    one_by_one = str(tmp_path / "one_by_one")
+    for d in (days[1], days[3], days[4]):
+        vault.load_day(spark, tx, cur, one_by_one, d)
+    for name in vault.TABLE_KEYS:
+        assert_same_rows(
+            spark_rows(vault.read_vault(spark, picked, name)), spark_rows(vault.read_vault(spark, one_by_one, name)), name
+        )
     wh = str(tmp_path / "bf")
     loads.backfill(spark, tx, cur, wh, days[0], days[-1])
     loads.backfill(spark, tx, cur, wh, days[0], days[-1])
