@@ -1,32 +1,64 @@
-"""Insert-only loading: append only rows whose key the target does not hold yet."""
+"""Insert-only loading: append only rows whose key the target does not hold yet.
+
+Targets are Parquet tables bucketed by their key columns and registered in
+the session catalog.  The anti join against a bucketed target needs no
+exchange on the target side: only the (small) candidate rows are shuffled
+into the target's buckets, so a daily load does not re-shuffle a hub that
+has grown over years.  Appends are pre-partitioned by the same hash, which
+writes one file per bucket per load.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from payvault.sources.writers import path_exists
+# Buckets per vault table.  Sized for tables of up to a few hundred GB per
+# bucket set; raise it for larger hubs (files per bucket stay one per load).
+DEFAULT_BUCKETS = 64
 
 
 def new_keys_only(candidates: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``candidates`` whose ``keys`` are absent from ``target``.
 
     A left anti join (never NOT IN, which Spark plans as a null-aware
-    broadcast join): large targets are shuffled, not broadcast.
+    broadcast join): large targets are joined bucket by bucket, not broadcast.
     """
     return candidates.join(target.select(*keys), keys, "left_anti")
 
 
-def existing(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path`` with ``like``'s columns, or no rows if it does not exist."""
-    if path_exists(spark, path):
-        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    return spark.createDataFrame([], like.schema)
+def catalog_name(path: str) -> str:
+    return "payvault_b_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+
+
+def bucketed_table(spark: SparkSession, path: str, like: DataFrame, keys: list[str], buckets: int) -> str:
+    """Register the Parquet folder ``path`` as a table bucketed by ``keys``; return its name."""
+    name = catalog_name(path)
+    if not spark.catalog.tableExists(name):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema.fields)
+        cols = ", ".join(f"`{k}`" for k in keys)
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl}) USING parquet CLUSTERED BY ({cols}) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return name
+
+
+def existing(spark: SparkSession, path: str, like: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The bucketed table at ``path`` with ``like``'s columns (no rows if nothing was written yet)."""
+    return spark.table(bucketed_table(spark, path, like, keys, buckets)).select(*like.columns)
 
 
-def append_new(spark: SparkSession, candidates: DataFrame, path: str, keys: list[str]) -> None:
-    """Append rows with new keys to the Parquet table at ``path``.
+def append_new(
+    spark: SparkSession, candidates: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Append rows with new keys to the bucketed table at ``path``.
 
     A committed append is visible atomically; rerunning the same load finds
     its keys present and appends nothing, so a retried day is harmless.
     """
-    new_keys_only(candidates, existing(spark, path, candidates), keys).write.mode("append").parquet(path)
+    name = bucketed_table(spark, path, candidates, keys, buckets)
+    target = spark.table(name)
+    fresh = new_keys_only(candidates, target, keys)
+    fresh.repartition(buckets, *keys).select(*target.columns).write.insertInto(name)
+    spark.catalog.refreshTable(name)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from payvault.functions.keys import currency_code3
 from payvault.functions.money import convert, ratio
-from payvault.functions.temporal import as_date, utc_date
+from payvault.functions.temporal import as_date, on_utc_days, utc_date
 from payvault.model import RATE_TYPE, REPORTING_CURRENCY, STATUS_DONE
 from payvault.operators.asof import with_asof_rate
 from payvault.session import cut_lineage, run_dir, use_utc
@@ -144,7 +144,13 @@ def refresh_mart(
     tx = transactions
     if days is not None:
         wanted = sorted({as_date(d) for d in days})
-        tx = tx.where(utc_date("transaction_dt").isin(wanted))
+        if not wanted:
+            tx = tx.where(F.lit(False))
+        else:
+            in_days = on_utc_days("transaction_dt", wanted[0])
+            for d in wanted[1:]:
+                in_days = in_days | on_utc_days("transaction_dt", d)
+            tx = tx.where(in_days)
     mart = cut_lineage(global_metrics(tx, currencies, base))
     write_mart(mart, path, days)
     return mart

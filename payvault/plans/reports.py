@@ -388,8 +388,13 @@ def stuck_operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_events(transactions: DataFrame) -> DataFrame:
-    """Rows equal apart from id, taken once."""
-    return transactions.select(*TX_COLUMNS).distinct()
+    """Rows equal apart from id, taken once, hash-partitioned by operation.
+
+    Partitioning by operation_id satisfies both the distinct (its keys
+    include operation_id) and the per-operation window that follows, so the
+    table is shuffled once instead of twice.
+    """
+    return transactions.select(*TX_COLUMNS).repartition("operation_id").distinct()
 
 
 def status_transitions(transactions: DataFrame) -> DataFrame:

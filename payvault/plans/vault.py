@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from payvault.functions.keys import currency_code3, hash_key
 from payvault.functions.temporal import on_utc_days, utc_date, utc_midnight
 from payvault.model import LOAD_SRC, VAULT_TABLES
-from payvault.operators.insert_only import append_new
+from payvault.operators.insert_only import append_new, existing
 from payvault.session import use_utc
 from payvault.sources.tables import read_table
 
@@ -300,13 +300,9 @@ VAULT_SCHEMAS = {
 
 
 def read_vault(spark: SparkSession, vault_dir: str, name: str) -> DataFrame:
-    """A vault table by name (no rows if it was never written)."""
-    from payvault.sources.writers import path_exists
-
-    path = f"{vault_dir}/{name}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], VAULT_SCHEMAS[name])
-    return spark.read.schema(VAULT_SCHEMAS[name]).parquet(path)
+    """A vault table by name, as its bucketed catalog table (no rows if never written)."""
+    like = spark.createDataFrame([], VAULT_SCHEMAS[name])
+    return existing(spark, f"{vault_dir}/{name}", like, TABLE_KEYS[name])
 
 
 def vault_counts(spark: SparkSession, vault_dir: str) -> DataFrame:
