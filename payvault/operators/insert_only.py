@@ -14,9 +14,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Buckets per vault table.  Sized for tables of up to a few hundred GB per
-# bucket set; raise it for larger hubs (files per bucket stay one per load).
-DEFAULT_BUCKETS = 64
+
+def default_buckets(spark: SparkSession) -> int:
+    """Buckets for a new table: the session's shuffle parallelism.
+
+    A cluster sized for its data sets ``spark.sql.shuffle.partitions`` to
+    match, and the candidate side of a load is then shuffled into exactly
+    as many partitions as the target has buckets.  The count is fixed when
+    a table is first registered.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def new_keys_only(candidates: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,29 +35,42 @@ def new_keys_only(candidates: DataFrame, target: DataFrame, keys: list[str]) ->
     return candidates.join(target.select(*keys), keys, "left_anti")
 
 
+# Bucket counts of the tables this process registered, by catalog name.
+_BUCKETS: dict[str, int] = {}
+
+
 def catalog_name(path: str) -> str:
     return "payvault_b_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
-def bucketed_table(spark: SparkSession, path: str, like: DataFrame, keys: list[str], buckets: int) -> str:
+def bucketed_table(spark: SparkSession, path: str, like: DataFrame, keys: list[str], buckets: int | None = None) -> str:
     """Register the Parquet folder ``path`` as a table bucketed by ``keys``; return its name."""
     name = catalog_name(path)
     if not spark.catalog.tableExists(name):
+        buckets = buckets or default_buckets(spark)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema.fields)
         cols = ", ".join(f"`{k}`" for k in keys)
         spark.sql(
             f"CREATE TABLE {name} ({ddl}) USING parquet CLUSTERED BY ({cols}) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
+        _BUCKETS[name] = buckets
     return name
 
 
-def existing(spark: SparkSession, path: str, like: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def bucket_count(spark: SparkSession, name: str) -> int:
+    if name not in _BUCKETS:
+        spec = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").collect()
+        _BUCKETS[name] = int(spec[0]["data_type"]) if spec else default_buckets(spark)
+    return _BUCKETS[name]
+
+
+def existing(spark: SparkSession, path: str, like: DataFrame, keys: list[str], buckets: int | None = None) -> DataFrame:
     """The bucketed table at ``path`` with ``like``'s columns (no rows if nothing was written yet)."""
     return spark.table(bucketed_table(spark, path, like, keys, buckets)).select(*like.columns)
 
 
 def append_new(
-    spark: SparkSession, candidates: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, candidates: DataFrame, path: str, keys: list[str], buckets: int | None = None
 ) -> None:
     """Append rows with new keys to the bucketed table at ``path``.
 
@@ -59,6 +79,7 @@ def append_new(
     """
     name = bucketed_table(spark, path, candidates, keys, buckets)
     target = spark.table(name)
+    n = bucket_count(spark, name)
     fresh = new_keys_only(candidates, target, keys)
-    fresh.repartition(buckets, *keys).select(*target.columns).write.insertInto(name)
+    fresh.repartition(n, *keys).select(*target.columns).write.insertInto(name)
     spark.catalog.refreshTable(name)
