@@ -50,7 +50,7 @@ def compact_by_calendar(
     """
     start, grain = calendar_grain(date_col, as_of, active_months, active_years)
     tagged = df.withColumn("partition_start", start).withColumn("grain", grain)
-    tagged.repartition("grain", "partition_start").write.mode("errorifexists").partitionBy("grain", "partition_start").parquet(path)
+    tagged.hint("rebalance", "grain", "partition_start").write.mode("errorifexists").partitionBy("grain", "partition_start").parquet(path)
     written = df.sparkSession.read.parquet(path)
     return written.groupBy("partition_start", "grain").agg(F.count(F.lit(1)).alias("rows"))
 

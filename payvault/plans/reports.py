@@ -427,24 +427,29 @@ def status_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_revision_report(transactions: DataFrame) -> DataFrame:
-    """Operations whose amount, currency or parties differ between their events."""
+    """Operations whose amount, currency or parties differ between their events.
+
+    Exact distinct counts: Spark expands each row once per counted column
+    and deduplicates (operation, column, value) with map-side partial
+    aggregation, so no operation's values are ever gathered into one list.
+    """
     first = F.min(F.struct("transaction_dt", "amount")).alias("first")
     last = F.max(F.struct("transaction_dt", "amount")).alias("last")
     per_op = transactions.groupBy("operation_id").agg(
-        F.size(F.collect_set("amount")).alias("n_amounts"),
-        F.size(F.collect_set("currency_code")).alias("n_currencies"),
-        F.size(F.collect_set("account_number_from")).alias("n_senders"),
-        F.size(F.collect_set("account_number_to")).alias("n_receivers"),
+        F.count_distinct("amount").alias("n_amounts"),
+        F.count_distinct("currency_code").alias("n_currencies"),
+        F.count_distinct("account_number_from").alias("n_senders"),
+        F.count_distinct("account_number_to").alias("n_receivers"),
         first,
         last,
     )
     changed = (F.col("n_amounts") > 1) | (F.col("n_currencies") > 1) | (F.col("n_senders") > 1) | (F.col("n_receivers") > 1)
     return per_op.where(changed).select(
         "operation_id",
-        F.col("n_amounts").cast("long"),
-        F.col("n_currencies").cast("long"),
-        F.col("n_senders").cast("long"),
-        F.col("n_receivers").cast("long"),
+        "n_amounts",
+        "n_currencies",
+        "n_senders",
+        "n_receivers",
         F.col("first.amount").alias("first_amount"),
         F.col("last.amount").alias("last_amount"),
     )

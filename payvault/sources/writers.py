@@ -61,12 +61,14 @@ def overwrite_days(
     Days present in ``df`` are rewritten; each of ``days`` (the days a run
     is responsible for) that has no row in ``df`` is overwritten with
     nothing, which clears it.  Other days are untouched.  Rows are
-    clustered by day before writing, so each day gets few, large files.
+    clustered by day before writing (a rebalance, which adaptive execution
+    splits when one day holds far more rows than the others), so each day
+    gets few, large files.
     """
     spark = df.sparkSession
     name = register_table(spark, path, df, [day_col])
     cols = [c for c in df.columns if c != day_col] + [day_col]
-    out = df.select(*cols).repartition(day_col)
+    out = df.select(*cols).hint("rebalance", day_col)
     if sort_cols:
         out = out.sortWithinPartitions(*sort_cols)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
