@@ -24,6 +24,7 @@ from payvault.model import (
     STATUS_QUEUED,
 )
 from payvault.operators.asof import with_asof_rate
+from payvault.operators.sequence import consecutive_pairs
 from payvault.plans.mart import global_metrics
 from payvault.session import cut_lineage, use_utc
 from payvault.sources.tables import read_table
@@ -387,32 +388,27 @@ def stuck_operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stuck_operations(_tables(spark, data_dir)[0])
 
 
-def _distinct_events(transactions: DataFrame) -> DataFrame:
-    """Rows equal apart from id, taken once, hash-partitioned by operation.
+def status_transitions(transactions: DataFrame) -> DataFrame:
+    """Consecutive status pairs per operation, counted per day with the lower median gap.
 
-    Partitioning by operation_id satisfies both the distinct (its keys
-    include operation_id) and the per-operation window that follows, so the
-    table is shuffled once instead of twice.
+    Rows equal apart from id count once.  Events are hash-partitioned by
+    (operation, day) - one shuffle that serves both the deduplication and
+    the pairing - and pairs crossing midnight are joined from a per-(operation,
+    day) table of first and last events, so no operation is ever gathered
+    into a single task.
     """
-    return transactions.select(*TX_COLUMNS).repartition("operation_id").distinct()
-
-
-def status_transitions(transactions: DataFrame) -> DataFrame:
-    """Consecutive status pairs per operation, counted per day with the lower median gap."""
-    ev = _distinct_events(transactions)
-    w = Window.partitionBy("operation_id").orderBy("transaction_dt", "status")
-    pairs = ev.select(
-        "operation_id",
-        "status",
-        "transaction_dt",
-        F.lag("status").over(w).alias("from_status"),
-        F.lag("transaction_dt").over(w).alias("from_dt"),
-    ).where(F.col("from_dt").isNotNull())
-    gap = F.unix_seconds("transaction_dt") - F.unix_seconds("from_dt")
+    ev = (
+        transactions.select(*TX_COLUMNS)
+        .withColumn("d", utc_date("transaction_dt"))
+        .repartition("operation_id", "d")
+        .distinct()
+    )
+    pairs = consecutive_pairs(ev, "operation_id", "d", ["transaction_dt", "status"], ["transaction_dt", "status"])
+    gap = F.unix_seconds("transaction_dt") - F.unix_seconds("prev_transaction_dt")
     return (
         pairs.select(
-            utc_date("transaction_dt").alias("date_update"),
-            "from_status",
+            F.col("d").alias("date_update"),
+            F.col("prev_status").alias("from_status"),
             F.col("status").alias("to_status"),
             gap.alias("gap"),
         )
