@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from payvault.functions.temporal import parse_whole_seconds
 from payvault.model import (
     BAD_VALUE,
-    CURRENCY_FIELDS,
     KEY_MISMATCH,
     MAX_COUNTRY_STAGING,
     NULL_VALUE,
     RATE_TYPE,
     TOO_LONG,
-    TRANSACTION_FIELDS,
 )
 
 # 8-4-4-4-12 hexadecimal digits, any case.

@@ -7,7 +7,6 @@ data they first reduce it to its distinct currencies and days.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -165,6 +164,3 @@ def rate_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return rate_gap_report(read_table(spark, data_dir, "stg_transactions"), read_table(spark, data_dir, "stg_currencies"))
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -9,11 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,7 +64,6 @@ def overwrite_days(
     gets few, large files.
     """
     spark = df.sparkSession
-    name = register_table(spark, path, df, [day_col])
     cols = [c for c in df.columns if c != day_col] + [day_col]
     out = df.select(*cols).hint("rebalance", day_col)
     if sort_cols:
@@ -74,24 +71,22 @@ def overwrite_days(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out.write.insertInto(name, overwrite=True)
-        if days is not None:
-            written = {r[0] for r in df.select(day_col).distinct().collect()}
+        out.write.mode("overwrite").partitionBy(day_col).parquet(path)
+        missing = set(days or []) - {r[0] for r in df.select(day_col).distinct().collect()} if days else set()
+        if missing:
+            # A day with no rows left is overwritten with nothing through the
+            # catalog: Spark's static-partition overwrite clears exactly it.
+            name = register_table(spark, path, df, [day_col])
             empty_view = f"{name}_nothing"
             spark.createDataFrame([], df.select(*cols[:-1]).schema).createOrReplaceTempView(empty_view)
-            for day in sorted(set(days) - written):
+            for day in sorted(missing):
                 spark.sql(
                     f"INSERT OVERWRITE {name} PARTITION (`{day_col}` = DATE'{day.isoformat()}') "
                     f"SELECT * FROM {empty_view}"
                 )
+            spark.catalog.refreshTable(name)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.catalog.refreshTable(name)
-
-
-def read_days_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a day-partitioned table written by :func:`overwrite_days`."""
-    return spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
@@ -102,27 +97,11 @@ def append_table(df: DataFrame, path: str, partition_cols: list[str] | None = No
     w.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path``, or an empty frame with ``like``'s schema if absent."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path).select(*like.columns)
-    return spark.createDataFrame([], like.schema)
-
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local checks."""
-    return path[len("file:"):] if path.startswith("file:") else path
 
 
-def is_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
-
 
 def day_list(first: dt.date, last: dt.date) -> list[dt.date]:
     n = (last - first).days
     return [first + dt.timedelta(days=i) for i in range(n + 1)]
 
-
-def distinct_days(df: DataFrame, day_col: str) -> list[dt.date]:
-    """Distinct days of a (small, aggregated) frame, collected as Python dates."""
-    return sorted(r[0] for r in df.select(day_col).distinct().where(F.col(day_col).isNotNull()).collect())
