@@ -93,3 +93,14 @@ def test_daily_run_is_idempotent(spark, sf001, tmp_path):
     assert dict(spark_rows(vault.vault_counts(spark, f"{wh}/vault"))) == counts
     assert len(first_rows) > 0
     assert first.where(F.col("date_update") != F.lit(day)).count() == 0
+    # Brute force: the mart of day D over the given staging plus the rows this run staged.
+    from payvault.plans import mart
+
+    new = spark.read.schema(staging.STAGED_TX_SCHEMA).parquet(f"{wh}/staging/transactions/run_id={day.isoformat()}")
+    new_tx = new.select(
+        F.col("landing_id").alias("id"), "operation_id", "account_number_from", "account_number_to",
+        F.col("currency_code").cast("long").alias("currency_code"), "country", "status", "transaction_type",
+        "amount", "transaction_dt",
+    )
+    expected = mart.global_metrics(tx.unionByName(new_tx), cur).where(F.col("date_update") == F.lit(day))
+    assert_same_rows(first_rows, spark_rows(expected), "daily mart")
