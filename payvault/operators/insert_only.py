@@ -15,15 +15,20 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session setting that fixes the bucket count of newly registered tables.
+BUCKETS_SETTING = "payvault.vault.buckets"
+
+
 def default_buckets(spark: SparkSession) -> int:
-    """Buckets for a new table: the session's shuffle parallelism.
+    """Buckets for a new table: ``payvault.vault.buckets`` if set, else the shuffle parallelism.
 
     A cluster sized for its data sets ``spark.sql.shuffle.partitions`` to
     match, and the candidate side of a load is then shuffled into exactly
     as many partitions as the target has buckets.  The count is fixed when
     a table is first registered.
     """
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = spark.conf.get(BUCKETS_SETTING, None)
+    return max(1, int(configured or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def new_keys_only(candidates: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
