@@ -4,8 +4,8 @@ For day ``d`` and currency ``c``: Done rows have status exactly 'done', Pos
 rows are Done rows with a positive amount.  The mart holds the Pos turnover
 converted into the reporting currency, the number of Done rows, the number
 of distinct senders among Pos rows and their ratio.  Each currency is
-converted at its own rate as of the day (the default), or - as the legacy
-warehouse query did - at one rate for all currencies.
+converted at its own rate as of the day (the default), or - under the
+single-rate policy - at one rate for all currencies.
 
 Plan shape: one scan of the Done rows, one aggregation by (day, currency)
 with map-side partial aggregation (count distinct goes through Spark's
@@ -102,7 +102,7 @@ def global_metrics(transactions: DataFrame, currencies: DataFrame, base: str = R
 def global_metrics_single_rate(
     transactions: DataFrame, currencies: DataFrame, base: str = REPORTING_CURRENCY
 ) -> DataFrame:
-    """The mart as the legacy warehouse query computes it: one rate for all.
+    """The mart under the single-rate policy: one rate for all currencies.
 
     A rate row from ``c`` into ``base`` is eligible when its date is on or
     before the last day on which ``c`` has a Done row.  The eligible row with

@@ -1,4 +1,4 @@
--- Legacy mart: one rate (the newest eligible one) for every rated currency.
+-- Single-rate mart: one rate (the newest eligible one) for every rated currency.
 WITH done AS (
     SELECT CAST(transaction_dt AS DATE) AS date_update,
            lpad(CAST(currency_code AS VARCHAR), 3, '0') AS currency_from,
