@@ -339,7 +339,14 @@ def chargeback_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operation_latest_status(transactions: DataFrame) -> DataFrame:
-    """Latest status per operation (ties: greatest status text), first time and counts."""
+    """Latest status per operation (ties: greatest status text), first time and counts.
+
+    One shuffle by operation with map-side partial aggregation.  Distinct
+    statuses are counted from a per-operation set: statuses come from a
+    handful of values, so the set stays that small however many rows an
+    operation has, and it avoids the second full shuffle an exact distinct
+    count would plan.
+    """
     latest = F.max(F.struct("transaction_dt", "status")).alias("latest")
     return (
         transactions.groupBy("operation_id")
@@ -347,7 +354,7 @@ def operation_latest_status(transactions: DataFrame) -> DataFrame:
             latest,
             F.min("transaction_dt").alias("first_dt"),
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("status").alias("n_statuses"),
+            F.size(F.collect_set("status")).cast("long").alias("n_statuses"),
         )
         .select(
             "operation_id",
