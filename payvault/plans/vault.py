@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,22 +69,38 @@ def hub_countries(transactions: DataFrame) -> DataFrame:
     return first.select(hash_key("country_name").alias("hk_country_pk"), "country_name", *_audit(F.col("d")))
 
 
-def hub_transactions(transactions: DataFrame) -> DataFrame:
+def per_operation(transactions: DataFrame) -> DataFrame:
+    """One row per operation holding everything the transaction hub and the three links need.
+
+    A single shuffle of the transactions by operation, with map-side partial
+    aggregation; the hub and links are projections of this (much smaller)
+    table.  Each struct is the operation's earliest row by transaction_dt,
+    ties broken by the struct's later fields.
+    """
+    return transactions.groupBy("operation_id").agg(
+        F.min(F.struct("transaction_dt", "amount", "transaction_type")).alias("first_event"),
+        F.min(
+            F.struct("transaction_dt", hash_key("account_number_from").alias("t0"), hash_key("account_number_to").alias("t1"))
+        ).alias("accounts"),
+        F.min(F.struct("transaction_dt", hash_key("country").alias("t0"))).alias("country"),
+        F.min(F.struct("transaction_dt", hash_key(currency_code3("currency_code")).alias("t0"))).alias("currency"),
+    )
+
+
+def hub_transactions(transactions: DataFrame, ops: DataFrame | None = None) -> DataFrame:
     """One row per operation with amount, type and time of its first event.
 
     The first event is the smallest (transaction_dt, amount, transaction_type);
     repeated staging rows change nothing.
     """
-    first = transactions.groupBy("operation_id").agg(
-        F.min(F.struct("transaction_dt", "amount", "transaction_type")).alias("f")
-    )
-    return first.select(
+    ops = ops if ops is not None else per_operation(transactions)
+    return ops.select(
         hash_key("operation_id").alias("hk_transaction_pk"),
         "operation_id",
-        F.col("f.amount").alias("amount"),
-        F.col("f.transaction_type").alias("transaction_type"),
-        F.col("f.transaction_dt").alias("transaction_dt"),
-        *_audit(utc_date("f.transaction_dt")),
+        F.col("first_event.amount").alias("amount"),
+        F.col("first_event.transaction_type").alias("transaction_type"),
+        F.col("first_event.transaction_dt").alias("transaction_dt"),
+        *_audit(utc_date("first_event.transaction_dt")),
     )
 
 
@@ -113,54 +130,39 @@ def hub_currencies(
     return first.select(hash_key("currency_code").alias("hk_currency_pk"), "currency_code", *_audit(F.col("d")))
 
 
-def _earliest_per_operation(transactions: DataFrame, *tie_cols: Column) -> DataFrame:
-    """Per operation: its earliest row by transaction_dt, ties broken by ``tie_cols``."""
-    names = [f"t{i}" for i in range(len(tie_cols))]
-    cols = [F.col("transaction_dt")] + [c.alias(n) for c, n in zip(tie_cols, names)]
-    first = transactions.groupBy("operation_id").agg(F.min(F.struct(*cols)).alias("f"))
-    return first.select("operation_id", *[F.col(f"f.{n}").alias(n) for n in ["transaction_dt", *names]])
-
-
-def link_transaction_account(transactions: DataFrame) -> DataFrame:
-    """Operation to sender and receiver hub keys, from its earliest row."""
-    e = _earliest_per_operation(transactions, hash_key("account_number_from"), hash_key("account_number_to"))
+def _link(ops: DataFrame, part: str, pk: str, cols: dict[str, str]) -> DataFrame:
     hk_tx = hash_key("operation_id")
-    return e.select(
-        hash_key(hk_tx).alias("hk_l_transaction_account_pk"),
+    return ops.select(
+        hash_key(hk_tx).alias(pk),
         hk_tx.alias("hk_transaction_id"),
-        F.col("t0").alias("hk_account_from_id"),
-        F.col("t1").alias("hk_account_to_id"),
-        *_audit(utc_date("transaction_dt")),
+        *[F.col(f"{part}.{src}").alias(dst) for dst, src in cols.items()],
+        *_audit(utc_date(f"{part}.transaction_dt")),
     )
 
 
-def link_transaction_country(transactions: DataFrame) -> DataFrame:
-    """Operation to country hub key, from its earliest row."""
-    e = _earliest_per_operation(transactions, hash_key("country"))
-    hk_tx = hash_key("operation_id")
-    return e.select(
-        hash_key(hk_tx).alias("hk_l_transaction_country_pk"),
-        hk_tx.alias("hk_transaction_id"),
-        F.col("t0").alias("hk_country_id"),
-        *_audit(utc_date("transaction_dt")),
-    )
+def link_transaction_account(transactions: DataFrame, ops: DataFrame | None = None) -> DataFrame:
+    """Operation to sender and receiver hub keys, from its earliest row (ties: smallest key pair)."""
+    ops = ops if ops is not None else per_operation(transactions)
+    return _link(ops, "accounts", "hk_l_transaction_account_pk", {"hk_account_from_id": "t0", "hk_account_to_id": "t1"})
+
 
+def link_transaction_country(transactions: DataFrame, ops: DataFrame | None = None) -> DataFrame:
+    """Operation to country hub key, from its earliest row (ties: smallest key)."""
+    ops = ops if ops is not None else per_operation(transactions)
+    return _link(ops, "country", "hk_l_transaction_country_pk", {"hk_country_id": "t0"})
 
-def link_transaction_currency(transactions: DataFrame, currency_hub: DataFrame | None = None) -> DataFrame:
-    """Operation to currency hub key, from its earliest row.
+
+def link_transaction_currency(
+    transactions: DataFrame, currency_hub: DataFrame | None = None, ops: DataFrame | None = None
+) -> DataFrame:
+    """Operation to currency hub key, from its earliest row (ties: smallest key).
 
     With ``currency_hub`` given, operations whose currency the hub lacks get
     no link (the hub is one row per code, at most 1000 rows, so it is
     broadcast).
     """
-    e = _earliest_per_operation(transactions, hash_key(currency_code3("currency_code")))
-    hk_tx = hash_key("operation_id")
-    out = e.select(
-        hash_key(hk_tx).alias("hk_l_transaction_currency_pk"),
-        hk_tx.alias("hk_transaction_id"),
-        F.col("t0").alias("hk_currency_id"),
-        *_audit(utc_date("transaction_dt")),
-    )
+    ops = ops if ops is not None else per_operation(transactions)
+    out = _link(ops, "currency", "hk_l_transaction_currency_pk", {"hk_currency_id": "t0"})
     if currency_hub is not None:
         keys = F.broadcast(currency_hub.select(F.col("hk_currency_pk").alias("hk_currency_id")))
         out = out.join(keys, "hk_currency_id", "left_semi")
@@ -202,24 +204,41 @@ def sat_currency_rates(currencies: DataFrame, currency_hub: DataFrame | None = N
 
 
 def vault_rows(
-    transactions: DataFrame, currencies: DataFrame, currency_sources: Iterable[str] = ALL_CURRENCY_SOURCES
+    transactions: DataFrame,
+    currencies: DataFrame,
+    currency_sources: Iterable[str] = ALL_CURRENCY_SOURCES,
+    ops: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """All nine vault tables for the given staging rows, each key at its first day."""
+    """All nine vault tables for the given staging rows, each key at its first day.
+
+    ``ops`` is :func:`per_operation` of the transactions; loads pass it
+    persisted, so the hub and links share one shuffle.
+    """
+    ops = ops if ops is not None else per_operation(transactions)
     h_cur = hub_currencies(transactions, currencies, currency_sources)
     narrow = set(currency_sources) != set(ALL_CURRENCY_SOURCES)
     return {
         "h_accounts": hub_accounts(transactions),
         "h_countries": hub_countries(transactions),
-        "h_transactions": hub_transactions(transactions),
+        "h_transactions": hub_transactions(transactions, ops),
         "h_currencies": h_cur,
-        "l_transaction_account": link_transaction_account(transactions),
-        "l_transaction_country": link_transaction_country(transactions),
-        "l_transaction_currency": link_transaction_currency(transactions, h_cur if narrow else None),
+        "l_transaction_account": link_transaction_account(transactions, ops),
+        "l_transaction_country": link_transaction_country(transactions, ops),
+        "l_transaction_currency": link_transaction_currency(transactions, h_cur if narrow else None, ops),
         "s_transaction_status": sat_transaction_status(transactions),
         "s_currency_div": sat_currency_rates(currencies, h_cur if narrow else None),
     }
 
 
+def _load(spark: SparkSession, tx: DataFrame, cur: DataFrame, vault_dir: str, currency_sources: Iterable[str]) -> None:
+    """Load the vault from staging rows, sharing one per-operation aggregate across hub and links."""
+    ops = per_operation(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        load_rows(spark, vault_rows(tx, cur, currency_sources, ops), vault_dir)
+    finally:
+        ops.unpersist()
+
+
 def load_rows(spark: SparkSession, rows: dict[str, DataFrame], vault_dir: str) -> None:
     """Append new-key rows to each table under ``vault_dir``: hubs first, then links and satellites."""
     for name in VAULT_TABLES:
@@ -237,7 +256,7 @@ def load_day(
     """The daily vault job for one UTC event day; a rerun of the day inserts nothing."""
     tx = transactions.where(on_utc_days("transaction_dt", day))
     cur = currencies.where(on_utc_days("date_update", day))
-    load_rows(spark, vault_rows(tx, cur, currency_sources), vault_dir)
+    _load(spark, tx, cur, vault_dir, currency_sources)
 
 
 def load_days(
@@ -263,7 +282,7 @@ def load_days(
     for d in wanted[1:]:
         tx_filter = tx_filter | on_utc_days("transaction_dt", d)
         cur_filter = cur_filter | on_utc_days("date_update", d)
-    load_rows(spark, vault_rows(transactions.where(tx_filter), currencies.where(cur_filter), currency_sources), vault_dir)
+    _load(spark, transactions.where(tx_filter), currencies.where(cur_filter), vault_dir, currency_sources)
 
 
 def load_range(
@@ -278,7 +297,7 @@ def load_range(
     """Backfill days first..last in one set-based pass (each key at its first day in the range)."""
     tx = transactions.where(on_utc_days("transaction_dt", first, last))
     cur = currencies.where(on_utc_days("date_update", first, last))
-    load_rows(spark, vault_rows(tx, cur, currency_sources), vault_dir)
+    _load(spark, tx, cur, vault_dir, currency_sources)
 
 
 VAULT_SCHEMAS = {
