@@ -65,3 +65,23 @@ def test_positions_do_not_depend_on_partitioning(spark, sf001):
     assert sorted(a) == sorted(b)
     ids = sorted(r[1] for r in a)
     assert ids == list(range(11, 11 + len(ids)))
+
+
+def test_calendar_tiers_and_row_conservation(spark, sf001, tmp_path):
+    import datetime as dt
+
+    tx = spark.read.parquet(f"{sf001}/stg_transactions.parquet")
+    cur = spark.read.parquet(f"{sf001}/stg_currencies.parquet")
+    for i, (as_of, grains) in enumerate(
+        [(dt.date(2025, 3, 31), {"day", "month"}), (dt.date(2025, 12, 31), {"month"}), (dt.date(2026, 1, 1), {"year"})]
+    ):
+        out = layout.calendar_compaction(spark, tx, cur, str(tmp_path / f"c{i}"), as_of)
+        rows = out.collect()
+        assert {r["grain"] for r in rows} == grains
+        sizes = {t: sum(r["rows"] for r in rows if r["table_name"] == t) for t in ("stg_transactions", "stg_currencies")}
+        assert sizes == {"stg_transactions": tx.count(), "stg_currencies": cur.count()}
+        for r in rows:
+            if r["grain"] == "year":
+                assert (r["partition_start"].month, r["partition_start"].day) == (1, 1)
+            if r["grain"] == "month":
+                assert r["partition_start"].day == 1
