@@ -39,3 +39,22 @@ def test_report_matches_reference_sql(spark, sf01, name):
 @pytest.mark.parametrize("name", ["account_daily_activity", "status_transitions", "staging_dedup", "chargeback_rate"])
 def test_report_on_odd_rows(spark, odd, name):
     assert_matches_sql(REPORT_JOBS[name](spark, odd), duck(odd), reference_sql(name), name)
+
+
+def test_rate_upsert_does_not_depend_on_order_or_split(spark, sf001):
+    from tests.compare import assert_same_rows, spark_rows
+
+    cur = spark.read.parquet(f"{sf001}/stg_currencies.parquet")
+    empty = rates.staged_as_current(cur).limit(0)
+    whole = rates.merge_rates(empty, cur)
+    hi = cur.agg({"id": "max"}).collect()[0][0]
+    parts = [cur.where(f"id % 3 = {k}") for k in range(3)]
+    forward = empty
+    for p in parts:
+        forward = rates.merge_rates(forward, p)
+    backward = empty
+    for p in reversed([cur.where(f"id > {hi // 2}"), cur.where(f"id <= {hi // 2}")]):
+        backward = rates.merge_rates(backward, p)
+    again = rates.merge_rates(whole, cur)
+    for other in (forward, backward, again):
+        assert_same_rows(spark_rows(other), spark_rows(whole), "upsert")
