@@ -25,6 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payvault.llm.files import read_file
 from payvault.llm.words import WordCache, text_list
 from payvault.sources.tables import read_table
 
@@ -194,14 +195,6 @@ class PieceEncoder:
         return self.library.decode(ids.tolist())
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
-    """Content of one small file, such as a tokenizer, from any store or the submitting machine."""
-    if "://" not in path:
-        with open(path, "rb") as file:
-            return file.read()
-    return bytes(spark.read.format("binaryFile").load(path).first()["content"])
-
-
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Ids, byte spans and decoded text of every document.
 

@@ -9,12 +9,14 @@ the middle of a block.  A checksum guards each block.
 
 A store is a Parquet table of blocks, written and committed by Spark: it works on
 any file system, and a lost executor's blocks are simply written again.  Rows are
-in document order; ``part`` and ``block`` number them.
+in document order: ``first`` counts the ids before a block within its ``part``.
 """
 
 from __future__ import annotations
 
 import os
+import unicodedata
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from payvault.llm.pieces import read_file
+from payvault.llm.files import delete_folder, read_file
 from payvault.llm.words import WordCache, text_list
 from payvault.session import run_dir
 from payvault.sources.tables import read_table
@@ -34,13 +36,13 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 # Frequencies of all ids add up to 2 ** SCALE.
 SCALE = 20
-LANES = 1024
+LANES = 4096
 CHECKPOINT_ROWS = 256
 # A block ends with the document that fills it.
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 20
 
 BLOCK_SCHEMA = (
-    "part int, block int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, "
+    "part int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "lanes int, words binary, checkpoints binary, checksum long"
 )
 
@@ -120,20 +122,40 @@ def decode_block(
     return out.reshape(-1)[: n_tokens - start * lanes]
 
 
+def _byte_letters() -> list[str]:
+    """The visible character that byte-level tokenizers write for each byte."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return [chr(b if b in visible else 256 + others.index(b)) for b in range(256)]
+
+
 class TextTokenizer:
     """Ids of whole texts by the tokenizers library, which sees each distinct word once.
 
-    Only valid for a tokenizer that splits at spaces before it looks for tokens, so
-    that a text's ids are those of its words in turn.
+    For tokenizers that put texts in lower case and split them at white space and
+    between letters and other characters, like the default one.  A text's ids are
+    then those of its words in turn.  Words of letters only go straight to the
+    library's merging step, everything else through all of its steps.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID):
         self.library = Tokenizer.from_str(definition)
+        self.model = self.library.model
         self.size = max(self.library.get_vocab_size(with_added_tokens=True), end_id + 1)
         self.end = np.array([end_id], "<u4").tobytes()
-        self.words = WordCache(self._encode)
+        self.letters = dict(enumerate(_byte_letters()))
+        self.words = WordCache(self._encode, limit=1_000_000)
 
     def _encode(self, word: str) -> bytes:
+        if word.isalpha():
+            lower = unicodedata.normalize("NFC", word).lower()
+            # The library lower-cases a sigma alike at the end of a word and within it.
+            if lower.isalpha() and "ς" not in lower:
+                merged = self.model.tokenize(lower.encode().decode("latin-1").translate(self.letters))
+                return np.array([t.id for t in merged], "<u4").tobytes()
+        stem = word.rstrip(".,!?")
+        if stem != word and stem[-1:].isalpha():
+            return self.words[stem] + self.words[word[len(stem) :]]
         return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -152,20 +174,40 @@ def _tokenizer(definition: str) -> TextTokenizer:
     return _TOKENIZERS[definition]
 
 
-def count_tokens(docs: DataFrame, definition: str) -> np.ndarray:
+def _tokenize(docs: DataFrame, definition: str) -> DataFrame:
+    """Ids of every document in order of ``doc_id``; ``first`` counts the ids before it in its part."""
+
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, part, first = _tokenizer(definition), TaskContext.get().partitionId(), 0
+        small = np.uint16 if tokenizer.size <= 1 << 16 else np.uint32
+        for batch in batches:
+            ids = [np.frombuffer(tokenizer.encode(text), "<u4").astype(small) for text in text_list(batch["text"])]
+            ends = first + np.cumsum([len(i) for i in ids], dtype=np.int64)
+            firsts = np.concatenate(([first], ends))[:-1]
+            first = int(ends[-1]) if len(ends) else first
+            parts = pa.array(np.full(len(ids), part, np.int32))
+            columns = [parts, pa.array(firsts), batch["doc_id"], pa.array([i.tobytes() for i in ids], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "first", "doc_id", "ids"])
+
+    # The text's hash spreads rows that share an id and fixes their order.
+    keys = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(tokenize, "part int, first long, doc_id long, ids binary")
+
+
+def _count_tokens(tokenized: DataFrame, size: int) -> np.ndarray:
     """How often each id occurs in the corpus: one number per entry of the vocabulary."""
+    small = np.uint16 if size <= 1 << 16 else np.uint32
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
-        total = np.zeros(tokenizer.size, np.int64)
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            for text in text_list(batch["text"]):
-                total += np.bincount(np.frombuffer(tokenizer.encode(text), "<u4"), minlength=tokenizer.size)
+            total += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), small), minlength=size)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids])], names=["id", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(TextTokenizer(definition).size, np.int64)
+    rows = tokenized.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(size, np.int64)
     counts[rows["id"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return counts
 
@@ -174,48 +216,52 @@ def write_tokens(docs: DataFrame, path: str, definition: str) -> FrequencyTable:
     """Tokenize ``docs`` and write their ids to ``path`` in ascending order of ``doc_id``.
 
     Null ids come first and a null text counts as empty: it has only the end id.
-    Returns the frequency table, which readers need.
+    Returns the frequency table, which readers need.  The texts are tokenized
+    once; their plain ids stand in a folder beside ``path`` until the blocks are
+    written.
     """
-    table = FrequencyTable.from_counts(count_tokens(docs, definition))
-    share = table.share
+    spark = docs.sparkSession
+    plain = f"{path}-{uuid.uuid4().hex}"
+    _tokenize(docs, definition).write.option("compression", "zstd").parquet(plain)
+    tokenized = spark.read.schema("part int, first long, doc_id long, ids binary").parquet(plain)
+    size = TextTokenizer(definition).size
+    table = FrequencyTable.from_counts(_count_tokens(tokenized, size))
+    small, share = np.uint16 if size <= 1 << 16 else np.uint32, table.share
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, own = _tokenizer(definition), FrequencyTable(share)
-        part, block, first = TaskContext.get().partitionId(), 0, 0
-        doc_ids, texts, size = [], [], 0
+        own = FrequencyTable(share)
+        rows, tokens = [], 0
 
         def packed() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(texts), "<u4")
-            lanes, words, checkpoints = encode_block(tokens, own)
-            row = {
-                "part": part, "block": block, "first": first, "n_tokens": len(tokens), "doc_ids": doc_ids,
-                "lengths": [len(t) // 4 for t in texts], "lanes": lanes, "words": words, "checkpoints": checkpoints,
-                "checksum": zlib.crc32(checkpoints, zlib.crc32(words)),
+            ids = np.frombuffer(b"".join(r["ids"] for r in rows), small)
+            lanes, words, checkpoints = encode_block(ids, own)
+            block = {
+                "part": rows[0]["part"], "first": rows[0]["first"], "n_tokens": len(ids), "doc_ids": [r["doc_id"] for r in rows],
+                "lengths": [len(r["ids"]) // small().itemsize for r in rows], "lanes": lanes, "words": words,
+                "checkpoints": checkpoints, "checksum": zlib.crc32(checkpoints, zlib.crc32(words)),
             }
-            return pa.RecordBatch.from_pylist([row], schema=BLOCK_ARROW)
+            return pa.RecordBatch.from_pylist([block], schema=BLOCK_ARROW)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), text_list(batch["text"])):
-                doc_ids.append(doc_id)
-                texts.append(tokenizer.encode(text))
-                size += len(texts[-1]) // 4
-                if size >= BLOCK_TOKENS:
+            for row in batch.to_pylist():
+                # A task may read pieces of several files; a block only holds documents that follow each other.
+                follows = rows and (row["part"], row["first"]) == (rows[0]["part"], rows[0]["first"] + tokens)
+                if rows and (not follows or tokens >= BLOCK_TOKENS):
                     yield packed()
-                    block, first = block + 1, first + size
-                    doc_ids, texts, size = [], [], 0
-        if texts:
+                    rows, tokens = [], 0
+                rows.append(row)
+                tokens += len(row["ids"]) // small().itemsize
+        if rows:
             yield packed()
 
-    # The text's hash spreads rows that share an id and fixes their order.
-    keys = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select("doc_id", "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ordered.mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)
+    tokenized.mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)
+    delete_folder(spark, plain)
     return table
 
 
 BLOCK_ARROW = pa.schema(
     [
-        ("part", pa.int32()), ("block", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()),
+        ("part", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("lanes", pa.int32()),
         ("words", pa.binary()), ("checkpoints", pa.binary()), ("checksum", pa.int64()),
     ]
@@ -235,7 +281,7 @@ def read_tokens(spark: SparkSession, path: str, table: FrequencyTable) -> DataFr
         for batch in batches:
             for row in batch.to_pylist():
                 if zlib.crc32(row["checkpoints"], zlib.crc32(row["words"])) != row["checksum"]:
-                    raise ValueError(f"block {row['block']} of part {row['part']} is damaged")
+                    raise ValueError(f"the block at {row['first']} of part {row['part']} is damaged")
                 ids = decode_block(row["n_tokens"], row["lanes"], row["words"], row["checkpoints"], own).astype("<u4")
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]

@@ -11,7 +11,7 @@ from payvault.llm.token_store import CHECKPOINT_ROWS, FrequencyTable, decode_blo
 
 TEXTS = [
     "Hello, World! It's  two\n\nlines\tand 123 tabs", "", None, " ", "É é ΣΑΣ ß ﬁ 漢字 👩‍👩‍👧", "<|endoftext|> x<|startoftext|>",
-    "a b c\x1cd", "word " * 60_000, "́abc ́d", "don't we'll THEY'RE",
+    "a b c\x1cd", "word " * 60_000, "́abc ́d", "don't we'll THEY'RE", "x.,!? ΟΔΟΣ, Ünï. İz! a1. (b)! ... ǅ e\u0301t",
 ]
 
 
