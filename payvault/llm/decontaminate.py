@@ -3,9 +3,10 @@
 An item counts as found where some stretch of a document is within an edit
 distance of ``ERROR_RATE`` times the item's length.  Cut the item into one piece more
 than it may have errors, and at least one piece must occur unchanged.  So an
-Aho-Corasick automaton of all pieces reads each document once, and only around a
-piece that it finds is the distance computed, with Myers' bit-parallel method:
-one step per character, all rows of the distance matrix in one integer.
+Aho-Corasick automaton of all pieces reads each document once.  Around a piece that
+it finds, the same argument is applied to pieces of half the size, of which most
+must be there.  Only then is the distance computed, with Myers' bit-parallel
+method: one step per character, all rows of the distance matrix in one integer.
 
 Case and white space don't count.  The benchmark is small next to the corpus; it
 is sent to the tasks in blocks of at most ``BLOCK_CHARS`` characters, each of which
@@ -77,16 +78,22 @@ def closest_end(pattern: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
+def _cut(pattern: str, number: int) -> list[tuple[int, str]]:
+    """``number`` pieces of equal size, and where each starts."""
+    cuts = [i * len(pattern) // number for i in range(number + 1)]
+    return [(a, pattern[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
 class PassageFinder:
     """Finds items in texts."""
 
     def __init__(self, items: Iterable[Item], error_rate: float = ERROR_RATE):
         self.items = [(item_id, pattern, int(len(pattern) * error_rate)) for item_id, t in items if (pattern := normalise(t))]
+        self.halves = [[p for _, p in _cut(pattern, 2 * (errors + 1))] for _, pattern, errors in self.items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, pattern, errors) in enumerate(self.items):
-            cuts = [i * len(pattern) // (errors + 1) for i in range(errors + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                pieces.setdefault(pattern[a:b], []).append((number, a))
+            for at, piece in _cut(pattern, errors + 1):
+                pieces.setdefault(piece, []).append((number, at))
         self.automaton = ahocorasick.Automaton()
         for piece, owners in pieces.items():
             self.automaton.add_word(piece, (len(piece), owners))
@@ -118,9 +125,13 @@ class PassageFinder:
         best: dict[int, tuple[int, int, int]] = {}
         for number, a, b in self._windows(reduced):
             _, pattern, errors = self.items[number]
+            window = reduced[a:b]
+            # Each error spoils one piece at most.
+            if sum(map(window.__contains__, self.halves[number])) < len(self.halves[number]) - errors:
+                continue
             if number in best:
                 errors = best[number][0] - 1
-            if found := closest_end(pattern, reduced[a:b], errors):
+            if found := closest_end(pattern, window, errors):
                 best[number] = (found[0], a, a + found[1])
         if not best:
             return []

@@ -161,8 +161,8 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_versions(read_table(spark, data_dir, "documents").select("doc_id", "text"), ledger_path)
     findings = F.coalesce("findings", F.array().cast("array<struct<start:int,rank:int,kind:string,stop:int>>"))
     base = F.filter(findings, lambda f: f["rank"] < len(BASE_RULES))
+    kinds = F.transform(findings, lambda f: f["kind"])
     counts = [
-        F.size(F.filter(findings, lambda f, kind=r.name: f["kind"] == kind)).cast("long").alias(f"n_{r.name}")
-        for r in BASE_RULES
+        (F.size(kinds) - F.size(F.array_remove(kinds, r.name))).cast("long").alias(f"n_{r.name}") for r in BASE_RULES
     ]
     return found.select("doc_id", *counts, F.sha2(_spans(base), 256).alias("base_sha256"), _spans(findings).alias("spans"))
