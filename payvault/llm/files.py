@@ -1,4 +1,4 @@
-"""Single files and scratch folders of the operators, on any file system."""
+"""Single files that the operators read, on any file system."""
 
 from __future__ import annotations
 
@@ -11,9 +11,3 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         with open(path, "rb") as file:
             return file.read()
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
-
-
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has created itself in this run."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from payvault.llm.files import delete_folder, read_file
+from payvault.llm.files import read_file
 from payvault.llm.words import WordCache, text_list
-from payvault.session import run_dir
+from payvault.session import delete_folder, run_dir
 from payvault.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
