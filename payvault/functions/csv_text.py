@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'("(?:[^"]|"")*"|[^",][^,]*|)'
+# Repeated groups are possessive: Java's regex engine then loops over them, where it
+# would otherwise recurse for every repetition and overflow the stack on long lines.
+_FIELD = r'("(?:[^"]++|"")*+"|[^",][^,]*+|)'
 # A whole line: fields, each preceded by a comma once a comma is prepended.
-LINE_PATTERN = r"^(," + _FIELD + r")*$"
+LINE_PATTERN = r"\A(?:," + _FIELD + r")*+\z"
 # One field and the comma before it.
 FIELD_PATTERN = "," + _FIELD
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ SECONDS_PER_DAY = 86_400
 SECONDS_PER_HOUR = 3_600
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of any length.
-STAGED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+STAGED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # The envelope's 'yyyy-MM-ddTHH:mm:ss' with an optional fraction of up to three digits.
-ENVELOPE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+ENVELOPE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
 
 
 def _col(c) -> Column:
@@ -51,7 +52,7 @@ def parse_envelope_time(text) -> Column:
     """Parse the envelope's 'yyyy-MM-ddTHH:mm:ss[.SSS]' as a UTC instant, keeping milliseconds."""
     s = _col(text)
     base = F.try_to_timestamp(F.concat(F.substring(s, 1, 19), F.lit("+0000")), F.lit("yyyy-MM-dd'T'HH:mm:ssZ"))
-    frac = F.coalesce(F.regexp_extract(s, r"\.([0-9]{1,3})$", 1), F.lit(""))
+    frac = F.coalesce(F.regexp_extract(s, r"\.([0-9]{1,3})\z", 1), F.lit(""))
     millis = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 3, "0").cast("int"))
     value = F.timestamp_micros(F.unix_micros(base) + millis.cast("long") * 1000)
     return F.when(s.rlike(ENVELOPE_TIME_PATTERN) & base.isNotNull(), value)
@@ -83,3 +84,18 @@ def on_utc_days(ts, first_day, last_day=None) -> Column:
     end = utc_instant(last + dt.timedelta(days=1))
     c = _col(ts)
     return (c >= F.lit(start)) & (c < F.lit(end))
+
+
+def on_any_utc_day(ts, days: Iterable) -> Column:
+    """Instants on any of the given UTC days, however many there are.
+
+    The range from the first to the last day reaches the Parquet scan; if days
+    between them are missing, a hashed set of dates removes the rest.
+    """
+    wanted = sorted({as_date(d) for d in days})
+    if not wanted:
+        return F.lit(False)
+    within = on_utc_days(ts, wanted[0], wanted[-1])
+    if (wanted[-1] - wanted[0]).days + 1 == len(wanted):
+        return within
+    return within & utc_date(ts).isin(wanted)

@@ -21,13 +21,13 @@ from payvault.model import (
 )
 
 # 8-4-4-4-12 hexadecimal digits, any case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # An optional minus sign, then digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # One to three digits.
-CODE_PATTERN = r"^[0-9]{1,3}$"
+CODE_PATTERN = r"^[0-9]{1,3}\z"
 # Plain decimal: optional minus, up to 10 integer digits, optional point and up to 8 fraction digits.
-RATE_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]{1,8})?$"
+RATE_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]{1,8})?\z"
 
 PAYLOAD_MAP = "map<string,string>"
 

@@ -14,6 +14,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payvault.sources.writers import list_dirs, make_dir
+
 
 # Session setting that fixes the bucket count of newly registered tables.
 BUCKETS_SETTING = "payvault.vault.buckets"
@@ -25,7 +27,7 @@ def default_buckets(spark: SparkSession) -> int:
     A cluster sized for its data sets ``spark.sql.shuffle.partitions`` to
     match, and the candidate side of a load is then shuffled into exactly
     as many partitions as the target has buckets.  The count is fixed when
-    a table is first registered.
+    a table is first written, and every later session reads it from there.
     """
     configured = spark.conf.get(BUCKETS_SETTING, None)
     return max(1, int(configured or spark.conf.get("spark.sql.shuffle.partitions")))
@@ -52,7 +54,11 @@ def bucketed_table(spark: SparkSession, path: str, like: DataFrame, keys: list[s
     """Register the Parquet folder ``path`` as a table bucketed by ``keys``; return its name."""
     name = catalog_name(path)
     if not spark.catalog.tableExists(name):
-        buckets = buckets or default_buckets(spark)
+        # The count that the files were written with stands beside them, as the name of a folder.
+        stored = [d.removeprefix("buckets=") for d in list_dirs(spark, f"{path}.layout")]
+        buckets = int(stored[0]) if stored else buckets or default_buckets(spark)
+        if not stored:
+            make_dir(spark, f"{path}.layout/buckets={buckets}")
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema.fields)
         cols = ", ".join(f"`{k}`" for k in keys)
         spark.sql(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvault.functions.temporal import as_date, on_utc_days, utc_date
+from payvault.model import CURRENCY, TRANSACTION
 from payvault.plans import mart, staging, vault
 from payvault.session import run_dir, use_utc
 from payvault.sources.tables import read_table
@@ -129,7 +130,10 @@ def daily_run(
        whole day, and every step above is safe to repeat.
     """
     day = as_date(day)
-    run_id = day.isoformat()
+    # A retry starts from the same positions and so replaces its own rows; a later run starts further on and adds to them.
+    keys = [f"{object_type}-{day.isoformat()}" for object_type in (TRANSACTION, CURRENCY)]
+    saved = {r[0]: r[1] for r in staging.saved_positions(progress).where(F.col("workflow_key").isin(keys)).collect()}
+    run_id = "-".join([day.isoformat(), *(str(saved.get(key, 0)) for key in keys)])
     landing_day = landing.where(on_utc_days("sent_dttm", day))
     stage_dir = f"{warehouse}/staging"
     _, ledger = staging.run_incremental_stage(landing_day, progress, stage_dir, run_id, save_ledger=False)
@@ -137,8 +141,11 @@ def daily_run(
         _read_staged(spark, f"{stage_dir}/transactions/run_id={run_id}", staging.STAGED_TX_SCHEMA)
     )
     new_cur = _as_stg_currencies(_read_staged(spark, f"{stage_dir}/currencies/run_id={run_id}", staging.STAGED_CUR_SCHEMA))
-    tx_after = stg_transactions.select(*stg_transactions.columns).unionByName(new_tx)
-    cur_after = stg_currencies.select(*stg_currencies.columns).unionByName(new_cur)
+    # Staging as it now stands: the given tables and what this and all earlier runs have staged.
+    all_tx = _as_stg_transactions(_read_staged(spark, f"{stage_dir}/transactions", staging.STAGED_TX_SCHEMA))
+    all_cur = _as_stg_currencies(_read_staged(spark, f"{stage_dir}/currencies", staging.STAGED_CUR_SCHEMA))
+    tx_after = stg_transactions.unionByName(all_tx)
+    cur_after = stg_currencies.unionByName(all_cur)
 
     touched = set(vault.event_days(new_tx, new_cur)) | {day}
     vault.load_days(spark, tx_after, cur_after, f"{warehouse}/vault", touched)

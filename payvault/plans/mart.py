@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from payvault.functions.keys import currency_code3
 from payvault.functions.money import convert, ratio
-from payvault.functions.temporal import as_date, on_utc_days, utc_date
+from payvault.functions.temporal import on_any_utc_day, utc_date
 from payvault.model import RATE_TYPE, REPORTING_CURRENCY, STATUS_DONE
 from payvault.operators.asof import with_asof_rate
 from payvault.session import cut_lineage, run_dir, use_utc
 from payvault.sources.tables import read_table
-from payvault.sources.writers import overwrite_days
+from payvault.sources.writers import overwrite_days, written_days
 
 MART_COLUMNS = [
     "date_update",
@@ -143,14 +143,10 @@ def refresh_mart(
     """Recompute the mart for ``days`` (all days when None) and overwrite them at ``path``."""
     tx = transactions
     if days is not None:
-        wanted = sorted({as_date(d) for d in days})
-        if not wanted:
-            tx = tx.where(F.lit(False))
-        else:
-            in_days = on_utc_days("transaction_dt", wanted[0])
-            for d in wanted[1:]:
-                in_days = in_days | on_utc_days("transaction_dt", d)
-            tx = tx.where(in_days)
+        tx = tx.where(on_any_utc_day("transaction_dt", days))
+    else:
+        # A full rebuild answers for every day that the table holds.
+        days = written_days(tx.sparkSession, path, "date_update")
     mart = cut_lineage(global_metrics(tx, currencies, base))
     write_mart(mart, path, days)
     return mart

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvault.functions.keys import currency_code3, hash_key
-from payvault.functions.temporal import on_utc_days, utc_date, utc_midnight
+from payvault.functions.temporal import on_any_utc_day, on_utc_days, utc_date, utc_midnight
 from payvault.model import LOAD_SRC, VAULT_TABLES
 from payvault.operators.insert_only import append_new, existing
-from payvault.session import use_utc
+from payvault.session import run_dir, use_utc
 from payvault.sources.tables import read_table
 
 TABLE_KEYS = {
@@ -271,18 +271,14 @@ def load_days(
 
     Day by day, a key is inserted on the first of these days that shows it
     (unless the vault already holds it) with that day's first event; the
-    set-based load of all their rows picks the same row per key.  The day
-    filter is a disjunction of instant ranges, pushed to the Parquet scan.
+    set-based load of all their rows picks the same row per key.
     """
     wanted = sorted(set(days))
     if not wanted:
         return
-    tx_filter = on_utc_days("transaction_dt", wanted[0])
-    cur_filter = on_utc_days("date_update", wanted[0])
-    for d in wanted[1:]:
-        tx_filter = tx_filter | on_utc_days("transaction_dt", d)
-        cur_filter = cur_filter | on_utc_days("date_update", d)
-    _load(spark, transactions.where(tx_filter), currencies.where(cur_filter), vault_dir, currency_sources)
+    tx = transactions.where(on_any_utc_day("transaction_dt", wanted))
+    cur = currencies.where(on_any_utc_day("date_update", wanted))
+    _load(spark, tx, cur, vault_dir, currency_sources)
 
 
 def load_range(
@@ -351,37 +347,43 @@ def _staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "stg_transactions"), read_table(spark, data_dir, "stg_currencies")
 
 
+def load_table(rows: DataFrame, vault_dir: str, name: str) -> DataFrame:
+    """Insert the rows with new keys into one vault table and return the table as it then stands."""
+    append_new(rows.sparkSession, rows, f"{vault_dir}/{name}", TABLE_KEYS[name])
+    return read_vault(rows.sparkSession, vault_dir, name)
+
+
 def hub_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hub_accounts(_staging(spark, data_dir)[0])
+    return load_table(hub_accounts(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "h_accounts")
 
 
 def hub_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hub_countries(_staging(spark, data_dir)[0])
+    return load_table(hub_countries(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "h_countries")
 
 
 def hub_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hub_transactions(_staging(spark, data_dir)[0])
+    return load_table(hub_transactions(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "h_transactions")
 
 
 def hub_currencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hub_currencies(*_staging(spark, data_dir))
+    return load_table(hub_currencies(*_staging(spark, data_dir)), run_dir(spark, "vault"), "h_currencies")
 
 
 def link_transaction_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_transaction_account(_staging(spark, data_dir)[0])
+    return load_table(link_transaction_account(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "l_transaction_account")
 
 
 def link_transaction_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_transaction_country(_staging(spark, data_dir)[0])
+    return load_table(link_transaction_country(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "l_transaction_country")
 
 
 def link_transaction_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link_transaction_currency(_staging(spark, data_dir)[0])
+    return load_table(link_transaction_currency(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "l_transaction_currency")
 
 
 def sat_transaction_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sat_transaction_status(_staging(spark, data_dir)[0])
+    return load_table(sat_transaction_status(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "s_transaction_status")
 
 
 def sat_currency_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sat_currency_rates(_staging(spark, data_dir)[1])
+    return load_table(sat_currency_rates(_staging(spark, data_dir)[1]), run_dir(spark, "vault"), "s_currency_div")

@@ -32,6 +32,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create an empty folder on any file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def _catalog_name(path: str) -> str:
     return "payvault_t_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
@@ -72,7 +78,10 @@ def overwrite_days(
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         out.write.mode("overwrite").partitionBy(day_col).parquet(path)
-        missing = set(days or []) - {r[0] for r in df.select(day_col).distinct().collect()} if days else set()
+        # Only days that hold files need clearing, however long the range is.
+        missing = set(days or []) & set(written_days(spark, path, day_col))
+        if missing:
+            missing -= {r[0] for r in df.select(day_col).distinct().collect()}
         if missing:
             # A day with no rows left is overwritten with nothing through the
             # catalog: Spark's static-partition overwrite clears exactly it.
@@ -89,19 +98,12 @@ def overwrite_days(
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def append_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    """Append rows to the Parquet table at ``path``."""
-    w = df.write.mode("append")
-    if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    w.parquet(path)
-
-
-
-
+def written_days(spark: SparkSession, path: str, day_col: str) -> list[dt.date]:
+    """Days that have a partition in the table at ``path``."""
+    names = [name.partition("=") for name in list_dirs(spark, path)]
+    return [dt.date.fromisoformat(value) for column, _, value in names if column == day_col and value[:1].isdigit()]
 
 
 def day_list(first: dt.date, last: dt.date) -> list[dt.date]:
     n = (last - first).days
     return [first + dt.timedelta(days=i) for i in range(n + 1)]
-

@@ -144,8 +144,12 @@ def start_hourly_volume(records: DataFrame, out: str, checkpoint: str, trigger:
 SESSION_SCHEMA = "operation_id string, session_start timestamp, session_end timestamp, events bigint, last_status string"
 
 
-def status_sessions_stream(records: DataFrame, gap: str = "10 minutes") -> DataFrame:
-    """Each operation's staged events grouped into sessions split by ``gap`` of quiet."""
+# Session windows merge events that are exactly the gap apart, but ten minutes of quiet end a session.
+JUST_UNDER_TEN_MINUTES = "9 minutes 59 seconds 999 milliseconds 999 microseconds"
+
+
+def status_sessions_stream(records: DataFrame, gap: str = JUST_UNDER_TEN_MINUTES) -> DataFrame:
+    """Each operation's staged events grouped into sessions; events more than ``gap`` apart are in different ones."""
     staged = staged_transactions(landed_messages(records))
     return (
         staged.groupBy("operation_id", F.session_window("transaction_dt", gap).alias("s"))

@@ -96,7 +96,7 @@ def test_daily_run_is_idempotent(spark, sf001, tmp_path):
     # Brute force: the mart of day D over the given staging plus the rows this run staged.
     from payvault.plans import mart
 
-    new = spark.read.schema(staging.STAGED_TX_SCHEMA).parquet(f"{wh}/staging/transactions/run_id={day.isoformat()}")
+    new = spark.read.schema(staging.STAGED_TX_SCHEMA).parquet(f"{wh}/staging/transactions")
     new_tx = new.select(
         F.col("landing_id").alias("id"), "operation_id", "account_number_from", "account_number_to",
         F.col("currency_code").cast("long").alias("currency_code"), "country", "status", "transaction_type",
