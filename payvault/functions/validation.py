@@ -31,14 +31,22 @@ RATE_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]{1,8})?\z"
 
 PAYLOAD_MAP = "map<string,string>"
 
+# A JSON number standing as a value of the outermost object, after everything between it and the previous one
+# (strings whole).  The chain ends at the first nested object or array, whose text stays as it is.
+_PLAIN = r'[^"{\[0-9-]*+'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+NUMBER_VALUE = rf"((?:^\s*+\{{|\G(?!^)){_PLAIN}(?:{_STRING}{_PLAIN})*+)({_NUMBER})(?=\s*+[,}}])"
+
 
 def payload_map(text) -> Column:
     """Parse JSON object text into a string map; null unless the text is a JSON object.
 
-    Repeated keys are kept, so the key-set check below catches them.
+    Repeated keys are kept, so the key-set check below catches them.  Numbers keep
+    their literal text (``1e1`` is not ``10.0``), so they are quoted before parsing.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, PAYLOAD_MAP)
+    return F.from_json(F.regexp_replace(c, NUMBER_VALUE, '$1"$2"'), PAYLOAD_MAP)
 
 
 def as_long(s: Column) -> Column:

@@ -183,7 +183,8 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 def normalise_country(c) -> Column:
     """Trim white space at both ends and lower-case; nothing else changes."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(col, _EDGE_SPACE, ""))
+    # The two letters whose lower case depends on their place or takes two characters.
+    return F.lower(F.translate(F.regexp_replace(col, _EDGE_SPACE, ""), "\u03a3\u0130", "\u03c3i"))
 
 
 def turnover_by_country(transactions: DataFrame, currencies: DataFrame, base: str = REPORTING_CURRENCY) -> DataFrame:
