@@ -31,12 +31,12 @@ RATE_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]{1,8})?\z"
 
 PAYLOAD_MAP = "map<string,string>"
 
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # A JSON number standing as a value of the outermost object, after everything between it and the previous one
 # (strings whole).  The chain ends at the first nested object or array, whose text stays as it is.
 _PLAIN = r'[^"{\[0-9-]*+'
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-NUMBER_VALUE = rf"((?:^\s*+\{{|\G(?!^)){_PLAIN}(?:{_STRING}{_PLAIN})*+)({_NUMBER})(?=\s*+[,}}])"
+NUMBER_VALUE = rf"((?:^\s*+\{{|\G(?!^)){_PLAIN}(?:{JSON_STRING}{_PLAIN})*+)({JSON_NUMBER})(?=\s*+[,}}])"
 
 
 def payload_map(text) -> Column:

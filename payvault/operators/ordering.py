@@ -14,19 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payvault.session import cut_lineage
+from payvault.session import cut_lineage, stored
 
 
-def with_positions(df: DataFrame, order_cols: list[str], start: int = 0, name: str = "pos") -> DataFrame:
+def with_positions(
+    df: DataFrame, order_cols: list[str], start: int = 0, name: str = "pos", folder: str | None = None
+) -> DataFrame:
     """Add ``name`` = start + 1-based position of each row in the order of ``order_cols``.
 
     The order columns must identify rows uniquely so that positions do not
-    depend on partitioning.
+    depend on partitioning.  With ``folder`` the tagged rows are kept there
+    instead of in a checkpoint, and the caller deletes it after use.
     """
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = cut_lineage(
-        ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    )
+    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    tagged = stored(tagged, folder) if folder else cut_lineage(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)

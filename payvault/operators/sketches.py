@@ -3,67 +3,33 @@
 * Distinct counts: Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles: Spark's Greenwald-Khanna summaries (``percentile_approx``);
   the rank error is at most ``1 / accuracy`` of the count.
-* Heavy hitters: Misra-Gries summaries (Misra and Gries, "Finding repeated
-  elements", 1982).  Each partition keeps at most ``k`` counters, each
-  under-counting by at most n_p / (k + 1); summaries add up, so the merged
-  error is at most n / (k + 1).  Only ``k`` rows per partition are shuffled,
-  never one row per distinct key.
+* Heavy hitters: Spark's frequent-items sketches (``approx_top_k``).  They are
+  merged in two steps, so no task receives one from every scan task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One row per kept counter, plus one tally row (item null) holding the partition's row count.
-HEAVY_HITTER_SCHEMA = "item long, cnt long, rows long"
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[int, int] = {}
-        rows = 0
-        for batch in batches:
-            col = batch["item"]
-            rows += len(col)
-            for item, n in col.value_counts(dropna=True).items():
-                counts[int(item)] = counts.get(int(item), 0) + int(n)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        out = pd.DataFrame(
-            {
-                "item": pd.array(list(counts) + [None], dtype="Int64"),
-                "cnt": pd.array(list(counts.values()) + [0], dtype="int64"),
-                "rows": pd.array([0] * len(counts) + [rows], dtype="int64"),
-            }
-        )
-        yield out
-
-    return summarise
-
-
-def _reduce(counts: dict[int, int], k: int) -> dict[int, int]:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {item: c - cut for item, c in counts.items() if c > cut}
+# Sketches are merged in this many groups before the last merge.
+MERGE_GROUPS = 64
 
 
-def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = 2000) -> DataFrame:
+def heavy_hitters(values: DataFrame, column: str, min_share: float, tracked: int = 10_000) -> DataFrame:
     """Items of ``column`` with an estimated share of rows >= ``min_share``, with that share.
 
-    Estimates under-count the true share by at most 1 / (k + 1).
+    Reads the rows once.  Estimates are off by less than ``4 / tracked`` of the rows.
     """
-    items = values.select(F.col(column).cast("long").alias("item"))
-    partial = items.mapInPandas(_misra_gries(k), HEAVY_HITTER_SCHEMA)
-    merged = partial.groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).collect()[0][0] or 0
-    if total == 0:
-        return merged.select(F.col("item").alias(column), F.lit(0.0).alias("share")).limit(0)
-    share = F.col("cnt") / F.lit(float(total))
-    return merged.where(F.col("item").isNotNull() & (share >= min_share)).select(F.col("item").alias(column), share.alias("share"))
+    parts = values.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    # At most 1 / min_share items have that share; twice as many leave room for the error.
+    most = min(tracked, int(2 / min_share) + 1)
+    # Grouped by a constant, because the last merge fails without any sketch.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"), F.sum("n").alias("n")
+    )
+    items = merged.select("n", F.explode("top").alias("found"))
+    shares = items.select(F.col("found.item").alias(column), (F.col("found.count") / F.col("n")).alias("share"))
+    return shares.where(F.col(column).isNotNull() & (F.col("share") >= min_share))

@@ -42,16 +42,13 @@ def approx_daily_active_accounts_job(spark: SparkSession, data_dir: str) -> Data
     return approx_daily_active_accounts(_tx(spark, data_dir))
 
 
-def heavy_hitter_senders(transactions: DataFrame, report_share: float = 0.0075, k: int = 2000) -> DataFrame:
-    """Senders with a large share of all rows, from Misra-Gries summaries in one pass.
+def heavy_hitter_senders(transactions: DataFrame, report_share: float = 0.0075) -> DataFrame:
+    """Senders with a large share of all rows, from frequent-items sketches in one pass.
 
-    With k = 2000 the share is under-estimated by at most 0.05 points, so
-    reporting estimates >= 0.75% catches every sender at 1% or more and no
-    sender below 0.5%.
+    Estimates are off by at most 0.04 points, so reporting those >= 0.75%
+    catches every sender at 1% or more and no sender below 0.5%.
     """
-    return heavy_hitters(transactions.select("account_number_from"), "account_number_from", report_share, k).withColumnRenamed(
-        "account_number_from", "account_number"
-    )
+    return heavy_hitters(transactions.select(F.col("account_number_from").alias("account_number")), "account_number", report_share)
 
 
 def heavy_hitter_senders_job(spark: SparkSession, data_dir: str) -> DataFrame:

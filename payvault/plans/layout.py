@@ -25,6 +25,9 @@ from payvault.operators.ordering import with_positions
 from payvault.session import run_dir, use_utc
 from payvault.sources.tables import read_table
 
+# Rows in a bucket of a clustered table: some hundred megabytes.
+BUCKET_ROWS = 5_000_000
+
 # --- calendar compaction -------------------------------------------------------------
 
 
@@ -88,10 +91,13 @@ def clustered_write(df: DataFrame, table_name: str, path: str, buckets: int = 16
 
     Bucketing makes later joins and aggregations on id shuffle-free; the
     sort lets Parquet row-group statistics skip data on id and time ranges.
-    The table is registered in the session catalog at ``path`` and read back.
+    Rows are shuffled into the buckets first, so each bucket is one file, not
+    one per task.  The table is registered in the session catalog at ``path``
+    and read back.
     """
     (
-        df.write.mode("errorifexists")
+        df.repartition(buckets, "id")
+        .write.mode("errorifexists")
         .bucketBy(buckets, "id")
         .sortBy("id", "transaction_dt")
         .option("path", path)
@@ -101,11 +107,12 @@ def clustered_write(df: DataFrame, table_name: str, path: str, buckets: int = 16
 
 
 def clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all staged transactions, in at least 16 buckets of about ``BUCKET_ROWS`` rows."""
     use_utc(spark)
     tx = read_table(spark, data_dir, "stg_transactions")
     path = run_dir(spark, "clustered")
     name = "stg_transactions_clustered_" + path.rsplit("/", 1)[-1][:12]
-    return clustered_write(tx, name, path).select(*tx.columns)
+    return clustered_write(tx, name, path, max(16, tx.count() // BUCKET_ROWS)).select(*tx.columns)
 
 
 # --- CSV export and bulk load ----------------------------------------------------------
@@ -231,14 +238,18 @@ def surrogate_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_page(landing: DataFrame, day: dt.date, object_type: str, offset: int = 0, size: int = 100_000) -> DataFrame:
     """Rows offset+1..offset+size of a sent day's messages of one type, in id order, with their position.
 
-    The day and type filters reach the Parquet scan; positions come from a
-    distributed ranking, so deep pages never gather earlier rows in one task.
+    The day and type filters reach the Parquet scan.  A distributed ranking of
+    the day's ids alone finds the page's id range; only rows in that range
+    are then read whole and numbered.
     """
     slice_ = landing.where(on_utc_days("sent_dttm", day) & (F.col("object_type") == F.lit(object_type)))
-    ranked = with_positions(slice_.select("id", "object_id", "sent_dttm", "payload"), ["id"])
-    return ranked.where((F.col("pos") > offset) & (F.col("pos") <= offset + size)).select(
-        "pos", "id", "object_id", "sent_dttm", "payload"
-    )
+    in_page = (F.col("pos") > offset) & (F.col("pos") <= offset + size)
+    ids = with_positions(slice_.select("id"), ["id"])
+    first, last = ids.where(in_page).agg(F.min("id"), F.max("id")).first()
+    # An empty page has no range, and no row lies between nulls.
+    rows = slice_.where(F.col("id").between(F.lit(first), F.lit(last))).select("id", "object_id", "sent_dttm", "payload")
+    earlier = ids.where(F.col("id") < F.lit(first)).count()
+    return with_positions(rows, ["id"], earlier).where(in_page).select("pos", "id", "object_id", "sent_dttm", "payload")
 
 
 def ordered_page_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,10 @@ from payvault.functions.temporal import utc_date
 from payvault.model import STATUS_CHARGEBACK, STATUS_DONE
 from payvault.plans.mart import global_metrics
 from payvault.plans.reports import normalise_country
-from payvault.session import use_utc
+from payvault.session import run_dir, stored, use_utc
 from payvault.sources.tables import read_table
 
-CATEGORICAL = ["currency_from", "transaction_type", "country_key"]
+CATEGORICAL = ["currency_from", "transaction_type"]
 NUMERIC = ["log_amount", "hour", "weekday"]
 
 
@@ -66,9 +66,11 @@ def settled_operations(transactions: DataFrame) -> DataFrame:
 def risk_pipeline() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+    # Countries are free text: hashing them needs no list of all values on the driver.
+    country = FeatureHasher(inputCols=["country_key"], outputCol="country_v", numFeatures=1024)
+    vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + ["country_v"] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[*idx, enc, country, vec, lr])
 
 
 def _weighted(ops: DataFrame) -> DataFrame:
@@ -102,7 +104,8 @@ def chargeback_risk(transactions: DataFrame, score_days: int = 7) -> DataFrame:
     Returns one row per operation settled in the scoring window with its
     risk score (probability of a chargeback) and the label known so far.
     """
-    ops = settled_operations(transactions)
+    # Written once, as training and scoring read it many times.
+    ops = stored(settled_operations(transactions), run_dir(transactions.sparkSession, "settled_operations"))
     last = ops.agg(F.max("settled_date")).collect()[0][0]
     if last is None:
         return score_schema_empty(ops)

@@ -10,6 +10,9 @@ splitting each account's timeline into time buckets.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -433,29 +436,29 @@ def status_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_revision_report(transactions: DataFrame) -> DataFrame:
     """Operations whose amount, currency or parties differ between their events.
 
-    Exact distinct counts: Spark expands each row once per counted column
-    and deduplicates (operation, column, value) with map-side partial
-    aggregation, so no operation's values are ever gathered into one list.
+    An operation changed where a column's smallest and largest value differ.
+    Distinct values, which cost a copy of every row per counted column, are
+    counted only for those few operations.
     """
-    first = F.min(F.struct("transaction_dt", "amount")).alias("first")
-    last = F.max(F.struct("transaction_dt", "amount")).alias("last")
-    per_op = transactions.groupBy("operation_id").agg(
-        F.count_distinct("amount").alias("n_amounts"),
-        F.count_distinct("currency_code").alias("n_currencies"),
-        F.count_distinct("account_number_from").alias("n_senders"),
-        F.count_distinct("account_number_to").alias("n_receivers"),
-        first,
-        last,
-    )
-    changed = (F.col("n_amounts") > 1) | (F.col("n_currencies") > 1) | (F.col("n_senders") > 1) | (F.col("n_receivers") > 1)
-    return per_op.where(changed).select(
-        "operation_id",
-        "n_amounts",
-        "n_currencies",
-        "n_senders",
-        "n_receivers",
-        F.col("first.amount").alias("first_amount"),
-        F.col("last.amount").alias("last_amount"),
+    counted = {
+        "n_amounts": "amount",
+        "n_currencies": "currency_code",
+        "n_senders": "account_number_from",
+        "n_receivers": "account_number_to",
+    }
+    event = F.struct("transaction_dt", "amount")
+    differs = reduce(or_, [F.min(c) != F.max(c) for c in counted.values()])
+    per_op = transactions.groupBy(F.col("operation_id").alias("changed_id")).agg(
+        F.min(event)["amount"].alias("first_amount"), F.max(event)["amount"].alias("last_amount"), differs.alias("differs")
+    )
+    changed = per_op.where("differs").drop("differs")
+    same_id = F.col("operation_id").eqNullSafe(F.col("changed_id"))
+    return (
+        transactions.select("operation_id", *counted.values())
+        .join(changed, same_id)
+        .groupBy("operation_id", "first_amount", "last_amount")
+        .agg(*[F.count_distinct(c).alias(n) for n, c in counted.items()])
+        .select("operation_id", *counted, "first_amount", "last_amount")
     )
 
 

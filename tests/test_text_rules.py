@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from payvault.functions.envelope import envelope_fields, parsed_envelope
 from payvault.functions.validation import as_rate, payload_map
 from payvault.plans.reports import normalise_country
 
@@ -21,6 +22,24 @@ def test_numbers_in_payloads_keep_their_literal_text(spark):
     assert rows[-1].m["n"] == "2.0"
 
 
+def test_numbers_in_envelopes_keep_their_literal_text(spark):
+    cases = {
+        '{"object_id":"a","payload":{"n":1.10,"o":{"x":[1e3,"2"]},"m":-0.50,"s":"7, 8","z":null}}': (
+            "a",
+            {"n": "1.10", "o": '{"x":[1e3,"2"]}', "m": "-0.50", "s": "7, 8", "z": None},
+        ),
+        '{"object_id":5,"payload":{}}': (None, {}),
+        '{"object_id":"5","payload":[1]}': ("5", None),
+        '{"object_id":"a","payload":{"n":01}}': (None, None),
+        '{"object_id":"a","payload":{1:2}}': (None, None),
+        '{"object_id":"a","payload":{"n":1': (None, None),
+        "17": (None, None),
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "value string").select(parsed_envelope(F.col("value")).alias("e"))
+    fields = envelope_fields(F.col("e"))
+    assert [tuple(r) for r in rows.select(fields["object_id"], fields["payload"]).collect()] == list(cases.values())
+
+
 def test_a_rate_with_an_exponent_is_no_rate(spark):
     rows = spark.createDataFrame([('{"r":1e1}',), ('{"r":1.5}',)], "text string")
     assert [r.ok for r in rows.select(as_rate(payload_map("text")["r"]).isNotNull().alias("ok")).collect()] == [False, True]
