@@ -16,8 +16,8 @@ A shard is a trie of two levels, words and the words before them, each stored as
 monotone sequence in Elias-Fano form.  Contexts are numbered relative to their
 word, which makes the whole level monotone; a lookup is a search for the
 successor in it.  Smoothed numerators are quantised logarithms.  The arrays lie
-one after the other in a buffer and are read in place, from memory or a mapped
-file.
+one after the other in a buffer.  Counts and numerators are read in place; both
+levels are unpacked when a shard is opened, which takes more memory than the buffer.
 """
 
 from __future__ import annotations
