@@ -94,8 +94,13 @@ def global_metrics(transactions: DataFrame, currencies: DataFrame, base: str = R
     Groups without a positive Done row, or whose currency has no rate on or
     before the day, give no row.
     """
-    groups = day_currency_groups(transactions).where(F.col("pos_rows") > 0)
-    rated = with_asof_rate(groups, "date_update", "currency_from", currencies, base).where(F.col("rate").isNotNull())
+    return groups_to_mart(day_currency_groups(transactions), currencies, base)
+
+
+def groups_to_mart(groups: DataFrame, currencies: DataFrame, base: str = REPORTING_CURRENCY) -> DataFrame:
+    """The mart rows of groups shaped like :func:`day_currency_groups`, at as-of rates."""
+    positive = groups.where(F.col("pos_rows") > 0)
+    rated = with_asof_rate(positive, "date_update", "currency_from", currencies, base).where(F.col("rate").isNotNull())
     return _mart_row(rated, F.col("rate"))
 
 

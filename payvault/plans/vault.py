@@ -239,9 +239,9 @@ def _load(spark: SparkSession, tx: DataFrame, cur: DataFrame, vault_dir: str, cu
         ops.unpersist()
 
 
-def load_rows(spark: SparkSession, rows: dict[str, DataFrame], vault_dir: str) -> None:
+def load_rows(spark: SparkSession, rows: dict[str, DataFrame], vault_dir: str, names: Iterable[str] = VAULT_TABLES) -> None:
     """Append new-key rows to each table under ``vault_dir``: hubs first, then links and satellites."""
-    for name in VAULT_TABLES:
+    for name in names:
         append_new(spark, rows[name], f"{vault_dir}/{name}", TABLE_KEYS[name])
 
 
