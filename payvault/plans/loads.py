@@ -21,7 +21,7 @@ from payvault.model import CURRENCY, TRANSACTION
 from payvault.plans import mart, staging, vault
 from payvault.session import run_dir, use_utc
 from payvault.sources.tables import read_table
-from payvault.sources.writers import day_list, path_exists
+from payvault.sources.writers import day_list
 
 
 def vault_daily_load(
@@ -137,13 +137,12 @@ def daily_run(
     landing_day = landing.where(on_utc_days("sent_dttm", day))
     stage_dir = f"{warehouse}/staging"
     _, ledger = staging.run_incremental_stage(landing_day, progress, stage_dir, run_id, save_ledger=False)
-    new_tx = _as_stg_transactions(
-        _read_staged(spark, f"{stage_dir}/transactions/run_id={run_id}", staging.STAGED_TX_SCHEMA)
-    )
-    new_cur = _as_stg_currencies(_read_staged(spark, f"{stage_dir}/currencies/run_id={run_id}", staging.STAGED_CUR_SCHEMA))
+    run_path = f"{stage_dir}/messages/run_id={run_id}"
+    new_tx = _as_stg_transactions(staging.read_staged(spark, run_path, TRANSACTION))
+    new_cur = _as_stg_currencies(staging.read_staged(spark, run_path, CURRENCY))
     # Staging as it now stands: the given tables and what this and all earlier runs have staged.
-    all_tx = _as_stg_transactions(_read_staged(spark, f"{stage_dir}/transactions", staging.STAGED_TX_SCHEMA))
-    all_cur = _as_stg_currencies(_read_staged(spark, f"{stage_dir}/currencies", staging.STAGED_CUR_SCHEMA))
+    all_tx = _as_stg_transactions(staging.read_staged(spark, f"{stage_dir}/messages", TRANSACTION))
+    all_cur = _as_stg_currencies(staging.read_staged(spark, f"{stage_dir}/messages", CURRENCY))
     tx_after = stg_transactions.unionByName(all_tx)
     cur_after = stg_currencies.unionByName(all_cur)
 
@@ -162,12 +161,6 @@ def daily_run(
     return result, saved
 
 
-def _read_staged(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the latest event day of staging as the logical day, against the given landing and ledger."""
     use_utc(spark)
