@@ -88,7 +88,7 @@ def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, tx, cur, run_dir(spark, "backfill"))
 
 
-def _as_stg_transactions(staged: DataFrame) -> DataFrame:
+def as_stg_transactions(staged: DataFrame) -> DataFrame:
     """Newly staged rows in the layout of the staging table (landing id as row id)."""
     return staged.select(
         F.col("landing_id").alias("id"),
@@ -104,7 +104,7 @@ def _as_stg_transactions(staged: DataFrame) -> DataFrame:
     )
 
 
-def _as_stg_currencies(staged: DataFrame) -> DataFrame:
+def as_stg_currencies(staged: DataFrame) -> DataFrame:
     return staged.select(
         F.col("landing_id").alias("id"), "currency_code_with", "currency_code", "currency_with_div", "date_update"
     )
@@ -138,11 +138,11 @@ def daily_run(
     stage_dir = f"{warehouse}/staging"
     _, ledger = staging.run_incremental_stage(landing_day, progress, stage_dir, run_id, save_ledger=False)
     run_path = f"{stage_dir}/messages/run_id={run_id}"
-    new_tx = _as_stg_transactions(staging.read_staged(spark, run_path, TRANSACTION))
-    new_cur = _as_stg_currencies(staging.read_staged(spark, run_path, CURRENCY))
+    new_tx = as_stg_transactions(staging.read_staged(spark, run_path, TRANSACTION))
+    new_cur = as_stg_currencies(staging.read_staged(spark, run_path, CURRENCY))
     # Staging as it now stands: the given tables and what this and all earlier runs have staged.
-    all_tx = _as_stg_transactions(staging.read_staged(spark, f"{stage_dir}/messages", TRANSACTION))
-    all_cur = _as_stg_currencies(staging.read_staged(spark, f"{stage_dir}/messages", CURRENCY))
+    all_tx = as_stg_transactions(staging.read_staged(spark, f"{stage_dir}/messages", TRANSACTION))
+    all_cur = as_stg_currencies(staging.read_staged(spark, f"{stage_dir}/messages", CURRENCY))
     tx_after = stg_transactions.unionByName(all_tx)
     cur_after = stg_currencies.unionByName(all_cur)
 
