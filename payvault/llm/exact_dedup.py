@@ -68,8 +68,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """One row per document: the group of equal texts it is in and whether it stays.
 
     Reads ``doc_id`` and ``text`` of ``docs``.  Returns ``doc_id``, ``keep_id``
-    (id of the row that stays), ``group_size``, ``kept`` and ``text_sha256`` (hex
-    digest of the text without white space).  Exactly one row per group is
+    (id of the row that stays), ``group_size``, ``kept``, ``text_sha256`` (hex
+    digest of the text without white space) and ``n_chars`` (its length with it).  Exactly one row per group is
     kept, also when whole rows repeat.
     """
     rows = cut_lineage(
@@ -102,17 +102,21 @@ def find_copies(docs: DataFrame) -> DataFrame:
         F.col("group_size"),
         (F.col("row") == F.col("best.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        F.col("n_chars").cast("long").alias("n_chars"),
     ]
     return by_broadcast.select(result).unionByName(by_shuffle.select(result))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"))
+    """``docs`` with the longest text of each group of equal ones, all columns unchanged; also where ids repeat."""
+    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"), "n_chars")
     keyed = docs.select(
-        F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.lower(F.hex(text_digest(F.col("text")))).alias("digest")
+        F.struct("*").alias("document"),
+        F.col("doc_id").alias("id"),
+        F.lower(F.hex(text_digest(F.col("text")))).alias("digest"),
+        F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
     )
-    same = keyed["id"].eqNullSafe(kept["id"]) & (keyed["digest"] == kept["digest"])
+    same = keyed["id"].eqNullSafe(kept["id"]) & (keyed["digest"] == kept["digest"]) & (keyed["n_chars"] == kept["n_chars"])
     return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("document.*")
 
 

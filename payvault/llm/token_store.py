@@ -154,7 +154,8 @@ class TextTokenizer:
                 merged = self.model.tokenize(lower.encode().decode("latin-1").translate(self.letters))
                 return np.array([t.id for t in merged], "<u4").tobytes()
         stem = word.rstrip(".,!?")
-        if stem != word and stem[-1:].isalpha():
+        # A dotted capital I ends in a combining dot once in lower case, which the library joins to what follows.
+        if stem != word and stem[-1:].lower()[-1:].isalpha():
             return self.words[stem] + self.words[word[len(stem) :]]
         return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 

@@ -52,3 +52,8 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     got = exact_dedup.drop_copies(spark.createDataFrame(rows, SCHEMA))
     assert got.columns == ["doc_id", "text", "digest", "row"]
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, "a b", "d", 1), (3, "c", "f", 3), (None, None, "g", 4)], key=str)
+
+
+def test_the_longest_text_stays_where_ids_repeat(spark):
+    docs = spark.createDataFrame([(1, "ab"), (1, "a        b"), (2, "a b"), (None, None), (None, "")], "doc_id long, text string")
+    assert sorted(r.text or "" for r in exact_dedup.drop_copies(docs).collect()) == ["", "a        b"]

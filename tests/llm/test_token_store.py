@@ -67,3 +67,13 @@ def test_a_damaged_block_is_noticed(spark, definition, tmp_path):
 def test_no_documents(spark, definition, tmp_path):
     table = token_store.write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/store", definition)
     assert token_store.read_tokens(spark, f"{tmp_path}/store", table).count() == 0
+
+
+def test_ids_of_odd_words_equal_the_library(definition):
+    """Capitals that change their length in lower case, beside punctuation and other marks."""
+    rng = np.random.default_rng(7)
+    tokenizer = token_store.TextTokenizer(definition)
+    for _ in range(3000):
+        text = "".join(rng.choice(list("BELEDİYESİİıßΣσςéÉ.,!?- a1\u0301"), rng.integers(1, 12)))
+        expected = tokenizer.library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer.encode(text), "<u4")[:-1].tolist() == expected, repr(text)
