@@ -12,12 +12,16 @@ word, each shard answers for its words alone, and a text's score is the sum of
 what the shards say.  No task or machine ever holds the whole model.  Very
 frequent words, of which there are few, are split further by their context.
 
-A shard is a trie of two levels, words and the words before them, each stored as a
-monotone sequence in Elias-Fano form.  Contexts are numbered relative to their
-word, which makes the whole level monotone; a lookup is a search for the
-successor in it.  Smoothed numerators are quantised logarithms.  The arrays lie
-one after the other in a buffer.  Counts and numerators are read in place; both
-levels are unpacked when a shard is opened, which takes more memory than the buffer.
+A shard is a trie of two levels, words and the words before them.  Words and the pointers
+from each word to its contexts are monotone sequences in Elias-Fano form; a word's contexts
+are a sorted range of 32-bit numbers.  A lookup finds the word, follows its pointer and searches
+the successor of the context within the word's own range.  Smoothed numerators are quantised
+logarithms.  The arrays lie one after the other in a buffer.  Contexts and numerators, which make
+up most of it, are read in place; words and pointers are unpacked when a shard is opened.
+
+Texts are read in portions, and a shard that a few pairs make too large for one task is
+copied to several, each of which answers a part of the questions.  Texts of any length are
+scored whole, and other columns of the documents are not read.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvault.llm.toxicity import in_fold
-from payvault.llm.words import WordHasher, mix64, utf8_bytes
+from payvault.llm.words import WordHasher, mix64, portions, utf8_bytes
 from payvault.session import run_dir, stored
 from payvault.sources.tables import read_table
 
@@ -42,9 +46,13 @@ PRIOR = 20.0
 SHARD_TOKENS = 4_000_000
 # Words that make up one in so many tokens are split by context: at most so many words.
 FREQUENT = 1000
+# Bytes of text that a task works on at a time.
+PORTION = 1 << 21
 START, END = np.uint64(1), np.uint64(2)
 # Logarithms from -16 to 16 in 16 bits.
 STEPS = 2048
+# What shards add up for each text.
+SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
 class EliasFano:
@@ -82,18 +90,15 @@ def _split(buffer: bytes | np.memmap, kinds: list) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Totals:
-    """What all shards share: corpus counts and the counts of frequent words (sorted by word)."""
+    """What all shards share: their number, corpus counts and the counts of frequent words (sorted by word)."""
 
+    shards: int
     tokens: int
     distinct: int
     texts: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
 
-    @property
-    def shards(self) -> int:
-        return max(1, -(-self.tokens // SHARD_TOKENS))
-
     def single(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 1) / (self.tokens + self.distinct + 1)
 
@@ -105,12 +110,14 @@ class Totals:
 class Trie:
     """One shard of the model."""
 
-    KINDS = [np.int64, np.uint8, np.uint8, "<i8", np.int64, np.uint8, np.uint8, "<u2"]
+    KINDS = [np.int64, np.uint8, np.uint8, "<i8", np.int64, np.uint8, np.uint8, "<u4", "<u2"]
 
     def __init__(self, buffer: bytes | np.memmap):
         parts = _split(buffer, self.KINDS)
         self.words, self.counts = EliasFano.unpack(parts[:3]), parts[3]
-        self.pairs, self.codes = EliasFano.unpack(parts[4:7]), parts[7]
+        # Where each word's contexts begin, and where the last word's end.
+        self.begins = EliasFano.unpack(parts[4:7]).astype(np.int64)
+        self.contexts, self.codes = parts[7], parts[8]
 
     @staticmethod
     def build(words: np.ndarray, contexts: np.ndarray, times: np.ndarray, totals: Totals) -> bytes:
@@ -124,7 +131,8 @@ class Trie:
         seen = np.bincount(back, times, len(pairs))
         numerators = np.log10(seen + PRIOR * totals.single(counts[(pairs >> np.uint64(32)).astype(np.int64)]))
         codes = np.clip(np.rint((numerators + 16) * STEPS), 0, 65535).astype("<u2")
-        return _join([*EliasFano.pack(known), counts, *EliasFano.pack(pairs), codes])
+        begins = np.searchsorted(pairs >> np.uint64(32), np.arange(len(known) + 1, dtype=np.uint64)).astype(np.uint64)
+        return _join([*EliasFano.pack(known), counts, *EliasFano.pack(begins), pairs.astype("<u4"), codes])
 
     def look_up(self, words: np.ndarray, contexts: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
         """Count of each word, and the logarithm of its smoothed numerator after its context."""
@@ -133,11 +141,23 @@ class Trie:
         shared = np.isin(words, totals.frequent)
         counts[shared] = totals.frequent_counts[np.searchsorted(totals.frequent, words[shared])]
         numerators = np.log10(PRIOR * totals.single(counts))
-        pair, seen = _successor(self.pairs, (place.astype(np.uint64) << np.uint64(32)) | contexts)
-        seen &= found
-        numerators[seen] = self.codes[pair[seen]] / STEPS - 16
+        pair = self._context_successor(place[found], contexts[found])
+        asked = np.flatnonzero(found)[pair >= 0]
+        numerators[asked] = self.codes[pair[pair >= 0]] / STEPS - 16
         return counts, numerators
 
+    def _context_successor(self, place: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """Place of each context among those of its word, given by ``place``; -1 if it isn't there."""
+        low, high = self.begins[place], self.begins[place + 1]
+        end = high.copy()
+        while (low < high).any():
+            middle = (low + high) // 2
+            below = (low < high) & (self.contexts[np.minimum(middle, len(self.contexts) - 1)] < contexts)
+            low, high = np.where(below, middle + 1, low), np.where(below | (low == high), high, middle)
+        there = low < end
+        there[there] = self.contexts[low[there]] == contexts[there]
+        return np.where(there, low, -1)
+
 
 def _successor(level: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of the first value not below each wanted one, and whether it is equal."""
@@ -163,7 +183,7 @@ def count_words(docs: DataFrame) -> Totals:
     """Corpus counts of the training texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, PORTION):
             words, times = np.unique(_tokens(batch["text"])[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "n"])
 
@@ -174,7 +194,7 @@ def count_words(docs: DataFrame) -> Totals:
     rows = counted.where(F.col("n") * FREQUENT >= tokens).toPandas()
     words = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    return Totals(tokens, distinct, texts, words[order], rows["n"].to_numpy(np.int64)[order])
+    return Totals(max(1, -(-tokens // SHARD_TOKENS)), tokens, distinct, texts, words[order], rows["n"].to_numpy(np.int64)[order])
 
 
 def _parcels(batch_arrays: list[np.ndarray], shard: np.ndarray, shards: int) -> Iterator[tuple[int, list[bytes]]]:
@@ -194,7 +214,7 @@ def train(docs: DataFrame, path: str) -> Totals:
     totals = count_words(docs)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, PORTION):
             words, contexts, _ = _tokens(batch["text"])
             order = np.lexsort((contexts, words))
             words, contexts = words[order], contexts[order]
@@ -209,10 +229,11 @@ def train(docs: DataFrame, path: str) -> Totals:
         words, contexts, times = (
             np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("words", np.uint64), ("contexts", np.uint32), ("times", np.uint32))
         )
-        return pa.table({"shard": table["shard"][:1], "trie": [Trie.build(words, contexts, times, totals)]})
+        trie = Trie.build(words, contexts, times, totals)
+        return pa.table({"shard": table["shard"][:1], "tokens": [int(times.sum(dtype=np.int64))], "trie": [trie]})
 
     parcels = docs.select("text").mapInArrow(deal, "shard int, words binary, contexts binary, times binary")
-    parcels.groupBy("shard").applyInArrow(build, "shard int, trie binary").write.parquet(path)
+    parcels.groupBy("shard").applyInArrow(build, "shard int, tokens long, trie binary").write.parquet(path)
     return totals
 
 
@@ -228,60 +249,70 @@ def score_texts(docs: DataFrame, path: str, totals: Totals) -> DataFrame:
     training), ``base_score`` (by single words alone) and ``score``.  Null and empty
     texts consist of their end; repeated rows stay.
     """
+    shards = docs.sparkSession.read.schema("shard int, tokens long, trie binary").parquet(path)
+    # Shards of about average size have one copy.  The others hold frequent pairs, so there are few of them.
+    number = F.ceil(F.col("tokens") / SHARD_TOKENS).cast("int")
+    copies = dict(shards.where(F.col("tokens") > 2 * SHARD_TOKENS).select("shard", number).collect())
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in portions(batches, PORTION):
             words, contexts, texts = _tokens(batch["text"])
             arrays = [words, (contexts >> np.uint64(32)).astype(np.uint32), texts.astype(np.uint32)]
             ids = batch["doc_id"].to_pylist()
             rows = []
             for i, parts in _parcels(arrays, totals.shard_of(words, contexts), totals.shards):
                 used = np.unique(np.frombuffer(parts[2], np.uint32))
-                rows.append((i, first, *parts, [ids[t] for t in used]))
+                rows.append((i, int(mix64(np.array([first], np.uint64))[0]) % copies.get(i, 1), first, *parts, [ids[t] for t in used]))
             first += len(batch)
-            names = ["shard", "first", "words", "contexts", "texts", "doc_ids"]
-            yield _rows(rows, names, [pa.int32(), pa.int64(), *[pa.binary()] * 3, pa.list_(pa.int64())])
+            names = ["shard", "copy", "first", "words", "contexts", "texts", "doc_ids"]
+            yield _rows(rows, names, [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 3, pa.list_(pa.int64())])
 
     def answer(questions: pa.Table, shards: pa.Table) -> pa.Table:
         empty = np.empty(0, np.uint64)
         trie = Trie(shards["trie"][0].as_py() if len(shards) else Trie.build(empty, empty.astype(np.uint32), empty, totals))
         out = []
-        for row in questions.to_pylist():
+        for batch in questions.to_batches(max_chunksize=1):
+            row = batch.to_pylist()[0]
             words = np.frombuffer(row["words"], np.uint64)
             counts, numerators = trie.look_up(words, np.frombuffer(row["contexts"], np.uint32), totals)
             # Every word is the context of the token after it, an end of none.
             after = np.where(words == END, 0.0, np.log10(counts + PRIOR))
             used, text = np.unique(np.frombuffer(row["texts"], np.uint32), return_inverse=True)
-            add = lambda values: np.bincount(text, values, len(used))
-            out.append(
-                pa.table(
-                    {
-                        "row": row["first"] + used.astype(np.int64), "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                        "n_tokens": np.bincount(text), "n_known": add(counts > 0).astype(np.int64),
-                        "base_score": add(np.log10(totals.single(counts))), "score": add(numerators - after),
-                    }
-                )
-            )
-        return pa.concat_tables(out) if out else pa.schema(PARTS_ARROW).empty_table()
-
+            sums = (None, counts > 0, np.log10(totals.single(counts)), numerators - after)
+            parts = [np.bincount(text, values, len(used)).astype(np.float64).tobytes() for values in sums]
+            out.append((row["first"], used.tobytes(), row["doc_ids"], *parts))
+        return pa.Table.from_batches([_rows(out, names, kinds)])
+
+    def add(parts: pa.Table) -> pa.Table:
+        """Sums of the texts of one portion over the shards' answers."""
+        answers = parts.to_pylist()
+        texts = [np.frombuffer(part["texts"], np.uint32) for part in answers]
+        size = 1 + max(int(used[-1]) for used in texts)
+        ids, sums = [None] * size, np.zeros((len(SUMS), size))
+        for part, used in zip(answers, texts):
+            for place, doc_id in zip(used.tolist(), part["doc_ids"]):
+                ids[place] = doc_id
+            for k, name in enumerate(SUMS):
+                sums[k, used] += np.frombuffer(part[name], np.float64)
+        # Each text's first context is its start.
+        sums[3] -= np.log10(totals.texts + PRIOR)
+        whole = [pa.array(values.astype(np.int64)) for values in sums[:2]]
+        return pa.table([pa.array(ids, pa.int64()), *whole, *map(pa.array, sums[2:])], names=["doc_id", *SUMS])
+
+    names = ["first", "texts", "doc_ids", *SUMS]
+    kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), *[pa.binary()] * len(SUMS)]
     questions = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        ask, "shard int, first long, words binary, contexts binary, texts binary, doc_ids array<long>"
+        ask, "shard int, copy int, first long, words binary, contexts binary, texts binary, doc_ids array<long>"
     )
-    shards = docs.sparkSession.read.schema("shard int, trie binary").parquet(path)
-    parts = questions.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(
-        answer, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+    number = F.when(F.col("tokens") > 2 * SHARD_TOKENS, number).otherwise(F.lit(1))
+    tries = shards.select("shard", F.explode(F.sequence(F.lit(0), number - 1)).alias("copy"), "trie")
+    parts = questions.groupBy("shard", "copy").cogroup(tries.groupBy("shard", "copy")).applyInArrow(
+        answer, "first long, texts binary, doc_ids array<long>, " + ", ".join(f"{name} binary" for name in SUMS)
+    )
+    return parts.groupBy("first").applyInArrow(
+        add, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    # Each text's first context is its start.
-    start = float(np.log10(totals.texts + PRIOR))
-    return parts.groupBy("row", "doc_id").agg(*sums).withColumn("score", F.col("score") - start).drop("row")
-
-
-PARTS_ARROW = [
-    ("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-    ("base_score", pa.float64()), ("score", pa.float64()),
-]
 
 
 def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

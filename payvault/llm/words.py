@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,15 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0] if len(column) else np.zeros(1, np.int64)
 
 
+def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that each holds about ``size`` bytes of text, or one longer text."""
+    for batch in batches:
+        begins = utf8_bytes(batch["text"])[1][:-1]
+        starts = np.flatnonzero(np.diff(begins // size, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def mix64(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits are usable (finaliser of MurmurHash3)."""
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)

@@ -48,6 +48,26 @@ def test_scores_equal_the_formulas(spark, tmp_path, monkeypatch, shard_tokens):
         assert got[i].score == pytest.approx(sum(map(log10, full)), abs=3e-4 * len(own))
 
 
+def test_a_pair_that_fills_half_of_all_texts_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 1000)
+    monkeypatch.setattr(language_model, "PORTION", 1000)
+    known = ["tick tock " * 50 + " ".join(f"w{i}x{j}" for j in range(100)) for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(known)], "doc_id long, text string")
+    totals = train(docs, f"{tmp_path}/model")
+    sizes = spark.read.parquet(f"{tmp_path}/model").select("tokens")
+    assert totals.shards > 10 and sizes.where("tokens > 2000").count() >= 1
+    got = {r.doc_id: r for r in score_texts(docs, f"{tmp_path}/model", totals).collect()}
+    single, pairs = Counter(w for t in known for w in tokens(t)), Counter()
+    for t in known:
+        pairs.update(zip(["start", *tokens(t)], tokens(t)))
+    everything, before = sum(single.values()) + len(single) + 1, {**single, "start": len(known)}
+    own = tokens(known[7])
+    full = [
+        (pairs[u, w] + PRIOR * (single[w] + 1) / everything) / (before[u] + PRIOR) for u, w in zip(["start", *own], own)
+    ]
+    assert got[7].score == pytest.approx(sum(map(log10, full)), abs=3e-4 * len(own)) and len(got) == 60
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     totals = train(empty, f"{tmp_path}/model")
