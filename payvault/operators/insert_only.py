@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from payvault.sources.writers import list_dirs, make_dir
 
@@ -81,16 +81,23 @@ def existing(spark: SparkSession, path: str, like: DataFrame, keys: list[str], b
 
 
 def append_new(
-    spark: SparkSession, candidates: DataFrame, path: str, keys: list[str], buckets: int | None = None
+    spark: SparkSession,
+    candidates: DataFrame,
+    path: str,
+    keys: list[str],
+    buckets: int | None = None,
+    among: Column | None = None,
 ) -> None:
     """Append rows with new keys to the bucketed table at ``path``.
 
+    ``among`` may restrict the rows of the table that can hold a candidate's key; it reaches the scan.
+
     A committed append is visible atomically; rerunning the same load finds
     its keys present and appends nothing, so a retried day is harmless.
     """
     name = bucketed_table(spark, path, candidates, keys, buckets)
     target = spark.table(name)
     n = bucket_count(spark, name)
-    fresh = new_keys_only(candidates, target, keys)
+    fresh = new_keys_only(candidates, target if among is None else target.where(among), keys)
     fresh.repartition(n, *keys).select(*target.columns).write.insertInto(name)
     spark.catalog.refreshTable(name)

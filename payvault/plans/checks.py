@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from payvault.model import MAX_COUNTRY_HUB, MAX_COUNTRY_STAGING
 from payvault.plans import vault
-from payvault.session import use_utc
+from payvault.session import run_dir, use_utc
 from payvault.sources.tables import read_table
 
 # Declared unique keys of the landing, ledger and staging tables.
@@ -128,15 +128,16 @@ def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared keys of landing, ledger and staging, plus the vault's hash keys built from staging."""
+    """Declared keys of landing, ledger and staging, plus the hash keys of a vault loaded from staging."""
     tables = _all_tables(spark, data_dir)
-    tables.update(vault.vault_rows(tables["stg_transactions"], tables["stg_currencies"]))
+    tables.update(vault.built(spark, tables["stg_transactions"], tables["stg_currencies"], run_dir(spark, "vault")))
     return check_unique(tables, DECLARED_KEYS + VAULT_KEYS)
 
 
 def check_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign keys of a vault that is loaded once from staging."""
     tables = _all_tables(spark, data_dir)
-    return check_references(vault.vault_rows(tables["stg_transactions"], tables["stg_currencies"]))
+    return check_references(vault.built(spark, tables["stg_transactions"], tables["stg_currencies"], run_dir(spark, "vault")))
 
 
 def check_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:

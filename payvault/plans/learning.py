@@ -139,7 +139,7 @@ def trend_forecast(mart: DataFrame, window_days: int = 14) -> DataFrame:
     """
     x = F.unix_date("date_update").cast("double")
     last = mart.groupBy("currency_from").agg(F.max("date_update").alias("last_day"))
-    hist = mart.join(F.broadcast(last), "currency_from").where(
+    hist = mart.join(last, "currency_from").where(
         F.col("date_update") > F.date_sub("last_day", window_days)
     )
     y = F.col("amount_total").cast("double")

@@ -120,7 +120,7 @@ def global_metrics_single_rate(
     last_done = groups.groupBy("currency_from").agg(F.max("date_update").alias("last_done"))
     eligible = (
         currencies.where(F.col("currency_code_with") == F.lit(base))
-        .join(F.broadcast(last_done), currencies["currency_code"] == last_done["currency_from"])
+        .join(last_done, currencies["currency_code"] == last_done["currency_from"])
         .where(utc_date("date_update") <= F.col("last_done"))
         .select("currency_code", "currency_with_div", "date_update")
     )
@@ -129,7 +129,7 @@ def global_metrics_single_rate(
     if best is None:
         return spark.createDataFrame([], _mart_row(groups, F.lit(1).cast(RATE_TYPE)).schema)
     rate = F.lit(best["currency_with_div"]).cast(RATE_TYPE)
-    kept = groups.where(F.col("pos_rows") > 0).join(F.broadcast(rated), "currency_from", "left_semi")
+    kept = groups.where(F.col("pos_rows") > 0).join(rated, "currency_from", "left_semi")
     return _mart_row(kept, rate)
 
 

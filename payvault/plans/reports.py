@@ -258,7 +258,7 @@ def turnover_change_drivers(transactions: DataFrame, currencies: DataFrame, base
         F.date_add("date_update", 1).alias("date_update"), "currency_from", "transaction_type", F.col("v").alias("v_prev")
     )
     both = v.join(prev, ["date_update", "currency_from", "transaction_type"], "full_outer").join(
-        F.broadcast(days), "date_update", "left_semi"
+        days, "date_update", "left_semi"
     )
     turnover = F.coalesce("v", F.lit(0)).cast("long")
     delta = (turnover - F.coalesce("v_prev", F.lit(0))).cast("long")
@@ -592,7 +592,7 @@ def mart_refresh_affected_days(
     by_rate = (
         keys.select("date_update", "currency_from")
         .distinct()
-        .join(F.broadcast(first_new_rate), "currency_from")
+        .join(first_new_rate, "currency_from")
         .where(F.col("date_update") >= F.col("from_day"))
         .select("date_update", "currency_from")
     )

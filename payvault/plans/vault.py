@@ -43,6 +43,8 @@ TABLE_KEYS = {
     "s_currency_div": ["hk_h_currency", "hk_h_currency_with", "div", "date_update"],
 }
 
+SATELLITES = ("s_transaction_status", "s_currency_div")
+
 # Sources feeding the currency hub: both sides of the rate feed and the
 # transactions' own codes.  ("rates_from",) alone gives the narrower hub
 # that loses rates and links of other codes.
@@ -158,13 +160,12 @@ def link_transaction_currency(
     """Operation to currency hub key, from its earliest row (ties: smallest key).
 
     With ``currency_hub`` given, operations whose currency the hub lacks get
-    no link (the hub is one row per code, at most 1000 rows, so it is
-    broadcast).
+    no link (the hub is one row per code, at most 1000 rows).
     """
     ops = ops if ops is not None else per_operation(transactions)
     out = _link(ops, "currency", "hk_l_transaction_currency_pk", {"hk_currency_id": "t0"})
     if currency_hub is not None:
-        keys = F.broadcast(currency_hub.select(F.col("hk_currency_pk").alias("hk_currency_id")))
+        keys = currency_hub.select(F.col("hk_currency_pk").alias("hk_currency_id"))
         out = out.join(keys, "hk_currency_id", "left_semi")
     return out
 
@@ -196,10 +197,8 @@ def sat_currency_rates(currencies: DataFrame, currency_hub: DataFrame | None = N
     )
     if currency_hub is not None:
         keys = currency_hub.select("hk_currency_pk")
-        out = out.join(F.broadcast(keys.withColumnRenamed("hk_currency_pk", "hk_h_currency")), "hk_h_currency", "left_semi")
-        out = out.join(
-            F.broadcast(keys.withColumnRenamed("hk_currency_pk", "hk_h_currency_with")), "hk_h_currency_with", "left_semi"
-        )
+        for side in ("hk_h_currency", "hk_h_currency_with"):
+            out = out.join(keys.withColumnRenamed("hk_currency_pk", side), side, "left_semi")
     return out
 
 
@@ -230,19 +229,43 @@ def vault_rows(
     }
 
 
-def _load(spark: SparkSession, tx: DataFrame, cur: DataFrame, vault_dir: str, currency_sources: Iterable[str]) -> None:
-    """Load the vault from staging rows, sharing one per-operation aggregate across hub and links."""
+def _load(
+    spark: SparkSession,
+    tx: DataFrame,
+    cur: DataFrame,
+    vault_dir: str,
+    currency_sources: Iterable[str],
+    days: tuple[dt.date, dt.date] | None = None,
+) -> None:
+    """Load the vault from the staging rows of ``days``, sharing one per-operation aggregate across hub and links."""
     ops = per_operation(tx).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load_rows(spark, vault_rows(tx, cur, currency_sources, ops), vault_dir)
+        load_rows(spark, vault_rows(tx, cur, currency_sources, ops), vault_dir, days=days)
     finally:
         ops.unpersist()
 
 
-def load_rows(spark: SparkSession, rows: dict[str, DataFrame], vault_dir: str, names: Iterable[str] = VAULT_TABLES) -> None:
-    """Append new-key rows to each table under ``vault_dir``: hubs first, then links and satellites."""
+def load_rows(
+    spark: SparkSession,
+    rows: dict[str, DataFrame],
+    vault_dir: str,
+    names: Iterable[str] = VAULT_TABLES,
+    days: tuple[dt.date, dt.date] | None = None,
+) -> None:
+    """Append new-key rows to each table under ``vault_dir``: hubs first, then links and satellites.
+
+    A satellite's key holds its event's time, and rows are loaded under the day of their event.  So rows of ``days``
+    (first and last) can only repeat what was loaded under these days, and older history isn't read.
+    """
     for name in names:
-        append_new(spark, rows[name], f"{vault_dir}/{name}", TABLE_KEYS[name])
+        same_days = on_utc_days("load_dt", *days) if days and name in SATELLITES else None
+        append_new(spark, rows[name], f"{vault_dir}/{name}", TABLE_KEYS[name], among=same_days)
+
+
+def built(spark: SparkSession, transactions: DataFrame, currencies: DataFrame, vault_dir: str) -> dict[str, DataFrame]:
+    """The whole vault of these staging rows, written once below ``vault_dir``, by table name."""
+    _load(spark, transactions, currencies, vault_dir, ALL_CURRENCY_SOURCES)
+    return {name: read_vault(spark, vault_dir, name) for name in VAULT_TABLES}
 
 
 def load_day(
@@ -256,7 +279,7 @@ def load_day(
     """The daily vault job for one UTC event day; a rerun of the day inserts nothing."""
     tx = transactions.where(on_utc_days("transaction_dt", day))
     cur = currencies.where(on_utc_days("date_update", day))
-    _load(spark, tx, cur, vault_dir, currency_sources)
+    _load(spark, tx, cur, vault_dir, currency_sources, (day, day))
 
 
 def load_days(
@@ -278,7 +301,7 @@ def load_days(
         return
     tx = transactions.where(on_any_utc_day("transaction_dt", wanted))
     cur = currencies.where(on_any_utc_day("date_update", wanted))
-    _load(spark, tx, cur, vault_dir, currency_sources)
+    _load(spark, tx, cur, vault_dir, currency_sources, (wanted[0], wanted[-1]))
 
 
 def load_range(
@@ -293,7 +316,7 @@ def load_range(
     """Backfill days first..last in one set-based pass (each key at its first day in the range)."""
     tx = transactions.where(on_utc_days("transaction_dt", first, last))
     cur = currencies.where(on_utc_days("date_update", first, last))
-    _load(spark, tx, cur, vault_dir, currency_sources)
+    _load(spark, tx, cur, vault_dir, currency_sources, (first, last))
 
 
 VAULT_SCHEMAS = {

@@ -87,8 +87,8 @@ class VersionedTable:
         return spark.read.schema(schema).parquet(latest)
 
     def replace(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` writer for complete-mode results."""
-        batch.coalesce(1).write.mode("overwrite").parquet(self.version_path(batch_id))
+        """``foreachBatch`` writer for complete-mode results; adaptive execution joins small parts into one file."""
+        batch.hint("rebalance").write.mode("overwrite").parquet(self.version_path(batch_id))
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, trigger: dict | None) -> StreamingQuery:
@@ -231,7 +231,7 @@ class RatesUpsertSink:
             "updated_id", F.lit(0).cast("long")
         )
         merged = newest_rates(rows).drop("updated_id")
-        merged.coalesce(1).write.mode("overwrite").parquet(self.table.version_path(batch_id))
+        merged.hint("rebalance").write.mode("overwrite").parquet(self.table.version_path(batch_id))
 
 
 def start_latest_rates(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

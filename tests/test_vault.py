@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from payvault.plans import loads, reference_sql, vault
+from payvault.operators import insert_only
+from payvault.plans import loads, reference_sql, staging, vault
 from tests.compare import assert_matches_sql, assert_same_rows, spark_rows
 from tests.conftest import duck
 from tests.test_mart import _golden
@@ -86,7 +87,6 @@ def test_daily_run_is_idempotent(spark, sf001, tmp_path):
     wh = str(tmp_path / "wh")
     first, ledger = loads.daily_run(spark, landing, progress, tx, cur, day, wh)
     first_rows = spark_rows(first)
-    from payvault.plans import staging
     counts = dict(spark_rows(vault.vault_counts(spark, f"{wh}/vault")))
     second, _ = loads.daily_run(spark, landing, staging.ledger_as_progress(ledger), tx, cur, day, wh)
     assert_same_rows(spark_rows(second), first_rows, "rerun")
@@ -96,7 +96,7 @@ def test_daily_run_is_idempotent(spark, sf001, tmp_path):
     # Brute force: the mart of day D over the given staging plus the rows this run staged.
     from payvault.plans import mart
 
-    new = spark.read.schema(staging.STAGED_TX_SCHEMA).parquet(f"{wh}/staging/transactions")
+    new = staging.read_staged(spark, f"{wh}/staging/messages", "TRANSACTION")
     new_tx = new.select(
         F.col("landing_id").alias("id"), "operation_id", "account_number_from", "account_number_to",
         F.col("currency_code").cast("long").alias("currency_code"), "country", "status", "transaction_type",
@@ -104,3 +104,20 @@ def test_daily_run_is_idempotent(spark, sf001, tmp_path):
     )
     expected = mart.global_metrics(tx.unionByName(new_tx), cur).where(F.col("date_update") == F.lit(day))
     assert_same_rows(first_rows, spark_rows(expected), "daily mart")
+
+
+def test_a_daily_load_reads_only_its_own_days_of_the_satellites(spark, sf001, tmp_path, monkeypatch):
+    tx, cur = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("stg_transactions", "stg_currencies"))
+    plans = {}
+
+    def seen(candidates, target, keys):
+        plans[tuple(keys)] = target._jdf.queryExecution().executedPlan().toString()
+        return candidates.join(target.select(*keys), keys, "left_anti")
+
+    monkeypatch.setattr(insert_only, "new_keys_only", seen)
+    vault.load_day(spark, tx, cur, str(tmp_path), dt.date(2025, 3, 3))
+    rows = vault.read_vault(spark, str(tmp_path), "s_transaction_status").count()
+    vault.load_day(spark, tx, cur, str(tmp_path), dt.date(2025, 3, 3))
+    assert rows == vault.read_vault(spark, str(tmp_path), "s_transaction_status").count() > 0
+    for name in vault.SATELLITES:
+        assert "GreaterThanOrEqual(load_dt,2025-03-03" in plans[tuple(vault.TABLE_KEYS[name])]
