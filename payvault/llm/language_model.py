@@ -43,16 +43,16 @@ from payvault.sources.tables import read_table
 # Weight of single words against pairs, in tokens.
 PRIOR = 20.0
 # Tokens that a shard is made for; the number of shards grows with the corpus.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 # Words that make up one in so many tokens are split by context: at most so many words.
 FREQUENT = 1000
 # Bytes of text that a task works on at a time.
-PORTION = 1 << 21
+PORTION = 1 << 20
 START, END = np.uint64(1), np.uint64(2)
 # Logarithms from -16 to 16 in 16 bits.
 STEPS = 2048
-# What shards add up for each text.
-SUMS = ("n_tokens", "n_known", "base_score", "score")
+# What shards add up for each text, and the form in which they send it.
+SUMS = {"n_tokens": np.uint32, "n_known": np.uint32, "base_score": np.float64, "score": np.float64}
 
 
 class EliasFano:
@@ -262,8 +262,9 @@ def score_texts(docs: DataFrame, path: str, totals: Totals) -> DataFrame:
             ids = batch["doc_id"].to_pylist()
             rows = []
             for i, parts in _parcels(arrays, totals.shard_of(words, contexts), totals.shards):
-                used = np.unique(np.frombuffer(parts[2], np.uint32))
-                rows.append((i, int(mix64(np.array([first], np.uint64))[0]) % copies.get(i, 1), first, *parts, [ids[t] for t in used]))
+                # A text's id goes with its end, so only one shard gets it.
+                ended = np.frombuffer(parts[2], np.uint32)[np.frombuffer(parts[0], np.uint64) == END]
+                rows.append((i, int(mix64(np.array([first], np.uint64))[0]) % copies.get(i, 1), first, *parts, [ids[t] for t in ended]))
             first += len(batch)
             names = ["shard", "copy", "first", "words", "contexts", "texts", "doc_ids"]
             yield _rows(rows, names, [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 3, pa.list_(pa.int64())])
@@ -280,8 +281,9 @@ def score_texts(docs: DataFrame, path: str, totals: Totals) -> DataFrame:
             after = np.where(words == END, 0.0, np.log10(counts + PRIOR))
             used, text = np.unique(np.frombuffer(row["texts"], np.uint32), return_inverse=True)
             sums = (None, counts > 0, np.log10(totals.single(counts)), numerators - after)
-            parts = [np.bincount(text, values, len(used)).astype(np.float64).tobytes() for values in sums]
-            out.append((row["first"], used.tobytes(), row["doc_ids"], *parts))
+            parts = [np.bincount(text, values, len(used)).astype(kind).tobytes() for values, kind in zip(sums, SUMS.values())]
+            ended = np.frombuffer(row["texts"], np.uint32)[words == END]
+            out.append((row["first"], used.tobytes(), ended.tobytes(), row["doc_ids"], *parts))
         return pa.Table.from_batches([_rows(out, names, kinds)])
 
     def add(parts: pa.Table) -> pa.Table:
@@ -291,24 +293,24 @@ def score_texts(docs: DataFrame, path: str, totals: Totals) -> DataFrame:
         size = 1 + max(int(used[-1]) for used in texts)
         ids, sums = [None] * size, np.zeros((len(SUMS), size))
         for part, used in zip(answers, texts):
-            for place, doc_id in zip(used.tolist(), part["doc_ids"]):
+            for place, doc_id in zip(np.frombuffer(part["ended"], np.uint32).tolist(), part["doc_ids"]):
                 ids[place] = doc_id
-            for k, name in enumerate(SUMS):
-                sums[k, used] += np.frombuffer(part[name], np.float64)
+            for k, (name, kind) in enumerate(SUMS.items()):
+                sums[k, used] += np.frombuffer(part[name], kind)
         # Each text's first context is its start.
         sums[3] -= np.log10(totals.texts + PRIOR)
         whole = [pa.array(values.astype(np.int64)) for values in sums[:2]]
         return pa.table([pa.array(ids, pa.int64()), *whole, *map(pa.array, sums[2:])], names=["doc_id", *SUMS])
 
-    names = ["first", "texts", "doc_ids", *SUMS]
-    kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), *[pa.binary()] * len(SUMS)]
+    names = ["first", "texts", "ended", "doc_ids", *SUMS]
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), *[pa.binary()] * len(SUMS)]
     questions = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         ask, "shard int, copy int, first long, words binary, contexts binary, texts binary, doc_ids array<long>"
     )
     number = F.when(F.col("tokens") > 2 * SHARD_TOKENS, number).otherwise(F.lit(1))
     tries = shards.select("shard", F.explode(F.sequence(F.lit(0), number - 1)).alias("copy"), "trie")
     parts = questions.groupBy("shard", "copy").cogroup(tries.groupBy("shard", "copy")).applyInArrow(
-        answer, "first long, texts binary, doc_ids array<long>, " + ", ".join(f"{name} binary" for name in SUMS)
+        answer, "first long, texts binary, ended binary, doc_ids array<long>, " + ", ".join(f"{name} binary" for name in SUMS)
     )
     return parts.groupBy("first").applyInArrow(
         add, "doc_id long, n_tokens long, n_known long, base_score double, score double"
