@@ -48,3 +48,13 @@ def test_a_rate_with_an_exponent_is_no_rate(spark):
 def test_countries_are_lower_cased_letter_by_letter(spark):
     rows = spark.createDataFrame([(" İZMİR ",), ("ΛΑΟΣ",)], "country string")
     assert [r[0] for r in rows.select(normalise_country(F.col("country"))).collect()] == ["izmir", "λαοσ"]
+
+
+def test_envelope_texts_keep_a_code_point_that_marks_numbers(spark):
+    # A made-up message.
+    value = '{"object_id": "\uffffid", "payload": {"a": "x \uffff y", "b": "\uffff", "c": ["\uffffz", 1e1], "d": -1.50}}'
+    row = spark.createDataFrame([(value,)], "value string").select(parsed_envelope(F.col("value")).alias("e"))
+    fields = envelope_fields(F.col("e"))
+    got = row.select(fields["object_id"].alias("id"), fields["payload"].alias("payload")).first()
+    assert got.id == "\uffffid"
+    assert got.payload == {"a": "x \uffff y", "b": "\uffff", "c": '["\uffffz",1e1]', "d": "-1.50"}
