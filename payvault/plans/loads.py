@@ -88,8 +88,8 @@ def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, tx, cur, run_dir(spark, "backfill"))
 
 
-def as_stg_transactions(staged: DataFrame) -> DataFrame:
-    """Newly staged rows in the layout of the staging table (landing id as row id)."""
+def as_stg_transactions(staged: DataFrame, *further: str) -> DataFrame:
+    """Newly staged rows in the layout of the staging table (landing id as row id), and ``further`` columns."""
     return staged.select(
         F.col("landing_id").alias("id"),
         "operation_id",
@@ -101,12 +101,13 @@ def as_stg_transactions(staged: DataFrame) -> DataFrame:
         "transaction_type",
         "amount",
         "transaction_dt",
+        *further,
     )
 
 
-def as_stg_currencies(staged: DataFrame) -> DataFrame:
+def as_stg_currencies(staged: DataFrame, *further: str) -> DataFrame:
     return staged.select(
-        F.col("landing_id").alias("id"), "currency_code_with", "currency_code", "currency_with_div", "date_update"
+        F.col("landing_id").alias("id"), "currency_code_with", "currency_code", "currency_with_div", "date_update", *further
     )
 
 

@@ -55,19 +55,32 @@ def _audit(day_col: Column) -> list[Column]:
     return [utc_midnight(day_col).alias("load_dt"), F.lit(LOAD_SRC).alias("load_src")]
 
 
+def _run_order(rows: DataFrame) -> list[str]:
+    """Rows with a ``sent_date`` were staged by runs of these days; a key then comes from the first run that shows it."""
+    return ["sent_date"] if "sent_date" in rows.columns else []
+
+
+def _first_day(rows: DataFrame) -> Column:
+    """The day ``d`` on which a key is loaded: its earliest, or the earliest within the first run that shows it."""
+    run = _run_order(rows)
+    return (F.min(F.struct(*run, "d"))["d"] if run else F.min("d")).alias("d")
+
+
 def hub_accounts(transactions: DataFrame) -> DataFrame:
     """One row per account seen on either side, first seen on its earliest day."""
     sides = transactions.select(
+        *_run_order(transactions),
         utc_date("transaction_dt").alias("d"),
         F.explode(F.array("account_number_from", "account_number_to")).alias("account_number"),
     )
-    first = sides.groupBy("account_number").agg(F.min("d").alias("d"))
+    first = sides.groupBy("account_number").agg(_first_day(sides))
     return first.select(hash_key("account_number").alias("hk_account_pk"), "account_number", *_audit(F.col("d")))
 
 
 def hub_countries(transactions: DataFrame) -> DataFrame:
     """One row per distinct country text (exact: case, spaces and code points matter)."""
-    first = transactions.groupBy(F.col("country").alias("country_name")).agg(F.min(utc_date("transaction_dt")).alias("d"))
+    seen = transactions.select(*_run_order(transactions), F.col("country").alias("country_name"), utc_date("transaction_dt").alias("d"))
+    first = seen.groupBy("country_name").agg(_first_day(seen))
     return first.select(hash_key("country_name").alias("hk_country_pk"), "country_name", *_audit(F.col("d")))
 
 
@@ -79,13 +92,14 @@ def per_operation(transactions: DataFrame) -> DataFrame:
     table.  Each struct is the operation's earliest row by transaction_dt,
     ties broken by the struct's later fields.
     """
+    run = _run_order(transactions)
     return transactions.groupBy("operation_id").agg(
-        F.min(F.struct("transaction_dt", "amount", "transaction_type")).alias("first_event"),
+        F.min(F.struct(*run, "transaction_dt", "amount", "transaction_type")).alias("first_event"),
         F.min(
-            F.struct("transaction_dt", hash_key("account_number_from").alias("t0"), hash_key("account_number_to").alias("t1"))
+            F.struct(*run, "transaction_dt", hash_key("account_number_from").alias("t0"), hash_key("account_number_to").alias("t1"))
         ).alias("accounts"),
-        F.min(F.struct("transaction_dt", hash_key("country").alias("t0"))).alias("country"),
-        F.min(F.struct("transaction_dt", hash_key(currency_code3("currency_code")).alias("t0"))).alias("currency"),
+        F.min(F.struct(*run, "transaction_dt", hash_key("country").alias("t0"))).alias("country"),
+        F.min(F.struct(*run, "transaction_dt", hash_key(currency_code3("currency_code")).alias("t0"))).alias("currency"),
     )
 
 
@@ -112,12 +126,13 @@ def currency_sightings(
     """(currency_code, d): every three-character code with a day on which a source shows it."""
     parts = []
     src = set(sources)
+    tx_run, rate_run = _run_order(transactions), _run_order(currencies)
     if "rates_from" in src:
-        parts.append(currencies.select(F.col("currency_code"), utc_date("date_update").alias("d")))
+        parts.append(currencies.select(*rate_run, F.col("currency_code"), utc_date("date_update").alias("d")))
     if "rates_to" in src:
-        parts.append(currencies.select(F.col("currency_code_with").alias("currency_code"), utc_date("date_update").alias("d")))
+        parts.append(currencies.select(*rate_run, F.col("currency_code_with").alias("currency_code"), utc_date("date_update").alias("d")))
     if "transactions" in src:
-        parts.append(transactions.select(currency_code3("currency_code").alias("currency_code"), utc_date("transaction_dt").alias("d")))
+        parts.append(transactions.select(*tx_run, currency_code3("currency_code").alias("currency_code"), utc_date("transaction_dt").alias("d")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -128,7 +143,8 @@ def hub_currencies(
     transactions: DataFrame, currencies: DataFrame, sources: Iterable[str] = ALL_CURRENCY_SOURCES
 ) -> DataFrame:
     """One row per currency code from the configured sources, first seen on its earliest day."""
-    first = currency_sightings(transactions, currencies, sources).groupBy("currency_code").agg(F.min("d").alias("d"))
+    seen = currency_sightings(transactions, currencies, sources)
+    first = seen.groupBy("currency_code").agg(_first_day(seen))
     return first.select(hash_key("currency_code").alias("hk_currency_pk"), "currency_code", *_audit(F.col("d")))
 
 

@@ -181,3 +181,26 @@ def test_scheduled_runs_can_stop_and_go_on(spark, sf001, tmp_path):
         )
     rejects = staging.read_rejects(spark, f"{stopped}/staging/messages").drop("sent_date")
     assert_same_rows(spark_rows(rejects), spark_rows(staging.staging_rejects(landing)))
+
+
+def test_keys_of_several_runs_enter_the_vault_in_one_load(spark, sf001, tmp_path, monkeypatch):
+    landing = spark.read.parquet(f"{sf001}/landing_messages.parquet").where("sent_dttm >= '2025-03-01' and sent_dttm < '2025-03-04'")
+    # A made-up late message: the operation's earliest event arrives a day after its other events.
+    late = landing.where("object_type = 'TRANSACTION' and sent_dttm < '2025-03-02'").orderBy("id").limit(1).select(
+        F.lit(10**9).cast("long").alias("id"),
+        F.lit("late").alias("object_id"),
+        "object_type",
+        F.lit("2025-03-02 12:00:00").cast("timestamp").alias("sent_dttm"),
+        F.regexp_replace("payload", "2025-03-0[0-9]", "2025-02-20").alias("payload"),
+    )
+    landing = landing.unionByName(late)
+    together, single = str(tmp_path / "together"), str(tmp_path / "single")
+    loads, load_rows = [], vault.load_rows
+    monkeypatch.setattr(vault, "load_rows", lambda *args, **more: loads.append(args) or load_rows(*args, **more))
+    catch_up.catch_up(spark, landing, together)
+    assert len(loads) == len(vault.TABLE_KEYS)
+    for day in (1, 2, 3):
+        catch_up.run_day(spark, landing, dt.date(2025, 3, day), single)
+    assert len(loads) == 4 * len(vault.TABLE_KEYS)
+    for name in vault.TABLE_KEYS:
+        assert_same_rows(*(spark_rows(vault.read_vault(spark, f"{folder}/vault", name)) for folder in (together, single)))
