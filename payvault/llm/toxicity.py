@@ -8,8 +8,8 @@ channel costs and of the log-probability under a character trigram model.  Only
 words that look disguised are read this way.  Characters that stand one by one may
 spell several words; there, the lattice also finds where each word ends.
 
-What a word says about toxicity is learnt from labelled documents.  It counts
-how many texts use it, and near-equal texts count as one, so the words of a toxic
+What a word says about toxicity is learnt from all labelled documents.  It counts
+how many texts use it, and near-equal texts share one vote, so the words of a toxic
 text with many copies gather no weight.  Word beginnings
 count besides whole words, which covers inflected and compound forms.  A
 document's score is that of its most telling word.
@@ -20,23 +20,22 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate, islice
-from zlib import crc32
+from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvault.llm.words import text_list
+from payvault.llm.near_dedup import PORTION, Shingles, WeightedSampler
+from payvault.llm.words import portions, text_list
+from payvault.operators.components import connected_components
+from payvault.session import broadcast_if_small, delete_folder, run_dir, stored
 from payvault.sources.tables import read_table
 
-# The classifier learns from this many labelled documents at most, those with the smallest hashes of their ids.
-# It takes no more of them once they hold so many characters together, which bounds the memory of fitting it.
-SAMPLE_ROWS = 10_000
-SAMPLE_CHARS = 20_000_000
 # Texts without toxicity that every word is credited with, so that few sightings prove little.
 DOUBT = 6
 # Weight of a word that is as frequent in clean texts as in toxic ones.
@@ -45,8 +44,10 @@ NEUTRAL = 0.1
 BEGINNINGS = (3, 5)
 # Longer words, with equal characters in a row counted once, are several words, or keys and addresses.
 LONGEST_DISGUISE = 30
-# Texts with one of so many smallest hashes of three words in common are near-equal.
-TEXT_HASHES = 8
+# The vote of a text; near-equal texts share one.  Whole numbers add up alike in any order.
+VOTE = 1 << 32
+# Words that a task counts before it passes them on.
+COUNTED_WORDS = 400_000
 
 # Letters that a written character may stand for.
 DISGUISES = {
@@ -72,27 +73,54 @@ Paths = dict[str, tuple[float, float, str]]
 NOTHING_READ: Paths = {"  ": (0.0, 0.0, "")}
 
 
+def word_hash(word: str) -> int:
+    return int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+class WordNumbers:
+    """A number for each word of a large vocabulary, by the words' hashes: 16 bytes a word."""
+
+    def __init__(self, hashes: np.ndarray, numbers: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = hashes[order], numbers[order]
+
+    def get(self, word: str, default: int = 0) -> int:
+        value = np.int64(word_hash(word))
+        at = self.hashes.searchsorted(value)
+        return int(self.numbers[at]) if at < len(self.hashes) and self.hashes[at] == value else default
+
+    def __contains__(self, word: str) -> bool:
+        return self.get(word) > 0
+
+
+def trigrams(words: Iterable[str]) -> Counter:
+    """How often each three characters follow each other in ``words``, with two spaces before and one behind each."""
+    return Counter(padded[i : i + 3] for padded in (f"  {word} " for word in words) for i in range(len(padded) - 2))
+
+
 @dataclass
 class Spelling:
     """Character trigram model that reads disguised words, and how often each word was seen."""
 
     trigrams: Counter = field(default_factory=Counter)
     pairs: Counter = field(default_factory=Counter)
-    seen: Counter = field(default_factory=Counter)
+    seen: Counter | WordNumbers = field(default_factory=Counter)
     total: int = 0
     new_word: float = 0.0
 
     def learn(self, words: Iterable[str]) -> None:
         """Learn from running text; a word counts once for the trigrams."""
-        known = set(self.seen)
-        self.seen.update(words)
-        for word in self.seen.keys() - known:
-            padded = f"  {word} "
-            self.trigrams.update(padded[i : i + 3] for i in range(len(padded) - 2))
-            self.pairs.update(padded[i : i + 2] for i in range(len(padded) - 2))
-        self.total = sum(self.seen.values())
+        seen = Counter(words)
+        self.adopt(trigrams(seen), seen, np.fromiter(seen.values(), np.int64))
+
+    def adopt(self, found: Counter, seen: Counter | WordNumbers, numbers: np.ndarray) -> None:
+        """Take over the trigrams of all words, and how often each word was seen."""
+        self.trigrams, self.seen, self.total = found, seen, int(numbers.sum())
+        self.pairs = Counter()
+        for trigram, number in found.items():
+            self.pairs[trigram[:2]] += number
         # Good-Turing: a word is new as often as words were seen only once.
-        self.new_word = -math.log((1 + sum(n == 1 for n in self.seen.values())) / (1 + self.total))
+        self.new_word = -math.log((1 + int((numbers == 1).sum())) / (1 + self.total))
 
     def cost(self, before: str, letter: str) -> float:
         return -math.log((self.trigrams.get(before + letter, 0) + 0.01) / (self.pairs.get(before, 0) + 1))
@@ -153,7 +181,7 @@ class Spelling:
 
 def near_equal(texts: list[str]) -> list[int]:
     """For each text the number of a group of near-equal ones, such as copies with some changed words."""
-    multipliers = np.random.default_rng(1).integers(1, 1 << 32, (TEXT_HASHES, 1), np.uint64) | np.uint64(1)
+    shingles = Shingles(pa.array(texts, pa.string()))
     group, first = list(range(len(texts))), {}
 
     def top(i: int) -> int:
@@ -161,15 +189,26 @@ def near_equal(texts: list[str]) -> list[int]:
             group[i] = i = group[group[i]]
         return i
 
-    for i, text in enumerate(texts):
-        words = text.split()
-        shingles = {crc32(" ".join(words[j : j + 3]).encode()) for j in range(max(1, len(words) - 2))}
-        hashes = np.fromiter(shingles, np.uint64) * multipliers & np.uint64(0xFFFFFFFF)
-        for key in enumerate(hashes.min(axis=1).tolist()):
-            group[top(i)] = top(first.setdefault(key, i))
+    if len(shingles.ids):
+        for i, keys in zip(np.flatnonzero(np.diff(shingles.bounds)).tolist(), WeightedSampler().bands(shingles).tolist()):
+            for key in keys:
+                group[top(i)] = top(first.setdefault(key, i))
     return [top(i) for i in range(len(texts))]
 
 
+class WordVotes(defaultdict):
+    """For each word: how often it was seen if it has letters only, and the votes of toxic and of clean texts for it."""
+
+    def __init__(self) -> None:
+        super().__init__(lambda: [0, 0, 0])
+
+    def add(self, text: str, toxic: int, vote: int) -> None:
+        for word, times in Counter(w.strip(EDGES) for w in text.lower().split()).items():
+            counts = self[word]
+            counts[0] += times * word.isalpha()
+            counts[1 if toxic else 2] += vote
+
+
 def features(word: str) -> list[str]:
     return [word, *(word[:n] + "~" for n in BEGINNINGS if len(word) >= n)]
 
@@ -181,7 +220,7 @@ class ToxicityModel:
         self.spelling = Spelling()
         self.weights: dict[str, float] = {}
         # Words of clean texts that are spelled with a doubled letter.
-        self.doubled: set[str] = set()
+        self.doubled: set[str] | WordNumbers = set()
 
     def words(self, text: str) -> Iterator[str]:
         """Words in lower case, and runs of single characters, which may spell further ones."""
@@ -207,31 +246,31 @@ class ToxicityModel:
             return [plain]
         return [plain, *(self.spelling.read(w) for w in ({plain} if letters_only else {word, plain}))]
 
-    def fit(self, sample: list[tuple[str, int]]) -> ToxicityModel:
-        """Learn from pairs of text and label (1: toxic)."""
-        toxic = [text for text, label in sample if label == 1]
-        clean = [text for text, label in sample if label == 0]
+    def fit(self, sample: Collection[tuple[str, int]]) -> ToxicityModel:
+        """Learn from pairs of text and label (1: toxic) that fit in memory; :func:`fit_model` learns from tables."""
+        groups = near_equal([text for text, _ in sample])
+        sizes = Counter((group, label) for group, (_, label) in zip(groups, sample))
+        words, beginnings, volumes = WordVotes(), defaultdict(lambda: [0, 0]), Counter()
+        for group, (text, label) in zip(groups, sample):
+            words.add(text, label, VOTE // sizes[group, label])
+            volumes[label] += len(text)
+        for word, (_, toxic, clean) in words.items():
+            for beginning in features(word)[1:]:
+                beginnings[beginning][0] += toxic > 0 and not clean
+                beginnings[beginning][1] += clean > 0
         self.spelling.learn(w for text, _ in sample for w in (x.strip(EDGES) for x in text.lower().split()) if w.isalpha())
-        self.doubled = {w for text in clean for w in (x.strip(EDGES) for x in text.lower().split()) if DOUBLED.search(w)}
-        seen, elsewhere = defaultdict(set), defaultdict(set)
-        for texts, evidence in ((toxic, seen), (clean, elsewhere)):
-            for text, group in zip(texts, near_equal(texts)):
-                for word in {w.strip(EDGES) for w in text.lower().split()}:
-                    if evidence is seen or word in seen:
-                        evidence[word].add(group)
-                    for beginning in features(word)[1:]:
-                        if evidence is seen or beginning in seen:
-                            evidence[beginning].add(word)
-        volumes = [sum(map(len, texts)) for texts in (toxic, clean)]
-        scale = (1 / NEUTRAL - 1) * volumes[0] / max(1, volumes[1])
-        for feature, found in seen.items():
-            against = elsewhere.get(feature, set())
-            # Words that clean texts use too say nothing for their beginning.
-            number = len(found - against) if feature.endswith("~") else len(found)
-            if number > DOUBT:
-                self.weights[feature] = number / (number + scale * len(against) + DOUBT)
+        self.doubled = {word for word, (_, _, clean) in words.items() if clean and DOUBLED.search(word)}
+        self.learn_weights(((word, toxic / VOTE, clean / VOTE) for word, (_, toxic, clean) in words.items()), volumes)
+        self.learn_weights(((beginning, *numbers) for beginning, numbers in beginnings.items()), volumes)
         return self
 
+    def learn_weights(self, evidence: Iterable[tuple[str, float, float]], volumes: dict[int, int]) -> None:
+        """Weights of features, each with what speaks for and against it; ``volumes``: characters of texts by label."""
+        scale = (1 / NEUTRAL - 1) * volumes.get(1, 0) / max(1, volumes.get(0, 0))
+        for feature, number, against in evidence:
+            if number > DOUBT:
+                self.weights[feature] = number / (number + scale * against + DOUBT)
+
     def weigh(self, word: str) -> float:
         return max((self.weights.get(f, 0.0) for w in self.restored(word) for f in features(w)), default=0.0)
 
@@ -258,21 +297,100 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def text_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of texts, of which near-equal ones share some."""
+    sampler = WeightedSampler()
+    for batch in portions(batches, PORTION):
+        shingles = Shingles(batch["text"])
+        if len(shingles.ids):
+            keys = sampler.bands(shingles)
+            nodes = batch["node"].to_numpy()[np.diff(shingles.bounds) > 0]
+            columns = [pa.array(np.repeat(nodes, keys.shape[1])), pa.array(keys.reshape(-1))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "key"])
+
+
+def shared_votes(texts: DataFrame, folder: str) -> DataFrame:
+    """``(node, toxic, sharing)``: how many near-equal texts of the same label share a vote, where these are several.
+
+    Beyond the texts' keys, nothing but numbers is shuffled.
+    """
+    keys = stored(texts.select("node", "text").mapInArrow(text_keys, "node long, key long"), f"{folder}/keys")
+    firsts = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    links = keys.join(firsts, "key").where("node != first").select("node", "first")
+    groups = connected_components(links, "node", "first")
+    counts = texts.groupBy("node", "toxic").agg(F.count(F.lit(1)).alias("n")).join(groups, "node", "left")
+    members = counts.select("node", "toxic", "n", F.coalesce("component", "node").alias("component"))
+    sizes = members.groupBy("component", "toxic").agg(F.sum("n").alias("sharing")).where("sharing > 1")
+    return members.join(sizes, ["component", "toxic"]).select("node", "toxic", "sharing")
+
+
+def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:class:`WordVotes` of texts as rows."""
+    words = WordVotes()
+
+    def rows() -> pa.RecordBatch:
+        times, toxic, clean = (pa.array(column, pa.int64()) for column in zip(*words.values()))
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), times, toxic, clean], names=["word", "times", "toxic", "clean"])
+
+    for batch in batches:
+        for text, toxic, vote in zip(*(batch[name].to_pylist() for name in ("text", "toxic", "vote"))):
+            words.add(text, toxic, vote)
+            if len(words) >= COUNTED_WORDS:
+                yield rows()
+                words.clear()
+    if words:
+        yield rows()
+
+
+def count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = Counter()
+    for batch in batches:
+        found.update(trigrams(batch["word"].to_pylist()))
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names=["trigram", "n"])
+
+
+def hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of words, how often each was seen, and whether clean texts spell it with a doubled letter (1 or 0)."""
+    for batch in batches:
+        words, clean = batch["word"].to_pylist(), batch["clean"].to_pylist()
+        doubled = pa.array([int(votes > 0 and DOUBLED.search(word) is not None) for word, votes in zip(words, clean)], pa.int64())
+        hashes = pa.array(map(word_hash, words), pa.int64())
+        yield pa.RecordBatch.from_arrays([hashes, batch["times"], doubled], names=["hash", "times", "doubled"])
+
+
 def fit_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``), see ``SAMPLE_ROWS``.
+    """Model from all labelled texts of ``docs`` (``doc_id``, ``text``) by ``labels`` (``doc_id``, ``toxic``).
 
-    Rows without id, text or label teach nothing.  Without labels every text scores 0.  The sample is chosen by ids
-    and lengths alone; then only its texts are fetched.
+    Rows without id, text or label teach nothing.  Without labels every text scores 0.  Texts are counted where they
+    lie; only the model comes to the driver, which grows with the vocabulary.
     """
-    marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = docs.select("doc_id", F.length("text").alias("n_chars")).where("n_chars > 0").join(marks, "doc_id")
-    drawn = sizes.orderBy(F.xxhash64("doc_id"), "doc_id", "n_chars").limit(SAMPLE_ROWS).collect()
-    before = accumulate((row["n_chars"] for row in drawn), initial=0)
-    chosen = {row["doc_id"]: row["toxic"] for row, chars in zip(drawn, before) if chars < SAMPLE_CHARS}
-    sample = docs.sparkSession.createDataFrame(list(chosen.items()), "doc_id long, toxic int")
-    texts = docs.select("doc_id", "text").where(F.length("text") > 0).join(F.broadcast(sample), "doc_id")
-    rows = texts.select("text", "toxic").toArrow().to_pylist()
-    return ToxicityModel().fit([(row["text"], row["toxic"]) for row in rows])
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
+    marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text").where(F.length("text") > 0).join(broadcast_if_small(marks), "doc_id")
+    texts = stored(texts.select("text", "toxic", F.xxhash64("text").alias("node")), f"{folder}/texts")
+    votes = texts.join(broadcast_if_small(shared_votes(texts, folder)), ["node", "toxic"], "left")
+    votes = votes.select("text", "toxic", F.expr(f"{VOTE} div coalesce(sharing, 1)").alias("vote"))
+    words = votes.mapInArrow(count_words, "word string, times long, toxic long, clean long")
+    words = stored(words.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("times", "toxic", "clean"))), f"{folder}/words")
+
+    model = ToxicityModel()
+    volumes = {row["toxic"]: row["n"] for row in texts.groupBy("toxic").agg(F.sum(F.length("text")).alias("n")).collect()}
+    evidence = [words.select("word", F.col("toxic") / VOTE, F.col("clean") / VOTE).toDF("feature", "number", "against")]
+    for size in BEGINNINGS:
+        beginnings = words.where(F.length("word") >= size).groupBy(F.concat(F.substring("word", 1, size), F.lit("~")).alias("feature"))
+        evidence.append(beginnings.agg(F.expr("count_if(toxic > 0 and clean = 0)").alias("number"), F.expr("count_if(clean > 0)").alias("against")))
+    for rows in evidence:
+        model.learn_weights(zip(*rows.where(F.col("number") > DOUBT).toArrow().to_pydict().values()), volumes)
+
+    letters = words.where("times > 0").select("word").mapInArrow(count_trigrams, "trigram string, n long")
+    found = letters.groupBy("trigram").agg(F.sum("n").alias("n")).toArrow().to_pydict()
+    known = words.mapInArrow(hash_words, "hash long, times long, doubled long").where("times > 0 or doubled > 0").toArrow()
+    hashes, times, doubled = (known[name].to_numpy() for name in ("hash", "times", "doubled"))
+    model.spelling.adopt(Counter(dict(zip(found["trigram"], found["n"]))), WordNumbers(hashes[times > 0], times[times > 0]), times[times > 0])
+    model.doubled = WordNumbers(hashes[doubled > 0], doubled[doubled > 0])
+    delete_folder(spark, folder)
+    return model
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

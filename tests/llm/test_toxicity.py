@@ -117,15 +117,32 @@ def test_best_reading_equals_trying_all():
         assert any(text == spelling.read(written) and abs(total(text, cost) - best) < 1e-9 for text, cost in readings)
 
 
-def test_long_labelled_texts_teach_and_bound_the_sample(spark, monkeypatch):
+def test_long_labelled_texts_teach_and_bound_the_sample(spark):
     docs = spark.createDataFrame([(i, f"{'word ' * 5000}{i} idiot") for i in range(30)], "doc_id long, text string")
     marks = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, toxic int")
-    seen = []
-    monkeypatch.setattr(ToxicityModel, "fit", lambda self, sample: seen.append(sample) or self)
-    toxicity.fit_model(docs, marks)
-    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 100_000)
-    toxicity.fit_model(docs, marks)
-    assert [len(sample) for sample in seen] == [30, 4]
+    seen = toxicity.fit_model(docs, marks).spelling.seen
+    assert [seen.get("idiot"), seen.get("word")] == [30, 30 * 5000]
+
+
+def test_every_labelled_text_teaches(spark):
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('fox number ', id, if(id % 10 = 0, ' idiot', ' friend')) as text")
+    model = toxicity.fit_model(docs, docs.selectExpr("doc_id", "int(doc_id % 10 = 0) as toxic"))
+    assert [model.spelling.seen.get(word) for word in ("fox", "idiot", "friend", "loser")] == [12_000, 1_200, 10_800, 0]
+    assert model.spelling.total == 36_000 and Scorer(model).score("1d10t") >= 0.5 > Scorer(model).score("friend")
+
+
+def test_tables_and_lists_teach_the_same(spark):
+    rng = random.Random(9)
+    sample = [*texts(600, 7), *(("see the moon over a unique hill idiot " + rng.choice(PLAIN), 1) for _ in range(60)), ("all good", 0)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(sample)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(sample)], "doc_id long, toxic int")
+    table, plain = toxicity.fit_model(docs, marks), ToxicityModel().fit(sample)
+    assert table.weights == plain.weights and table.weights
+    assert (table.spelling.trigrams, table.spelling.pairs) == (plain.spelling.trigrams, plain.spelling.pairs)
+    assert (table.spelling.total, table.spelling.new_word) == (plain.spelling.total, plain.spelling.new_word)
+    words = {word for text, _ in sample for word in text.split()}
+    assert all(table.spelling.seen.get(word) == plain.spelling.seen[word] for word in words)
+    assert {word for word in words if word in table.doubled} == plain.doubled
 
 
 def test_odd_rows(spark):
