@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvault.model import MAX_COUNTRY_HUB, MAX_COUNTRY_STAGING
+from payvault.operators.spread import spread
 from payvault.plans import vault
 from payvault.session import run_dir, use_utc
 from payvault.sources.tables import read_table
@@ -59,7 +60,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def repeated_keys(table: DataFrame, table_name: str, key: str) -> DataFrame:
     """Values of ``key`` held by more than one row (null counts as a value)."""
     return (
-        table.groupBy(key)
+        spread(table.select(key), key)
+        .groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select(

@@ -28,6 +28,7 @@ from payvault.functions.keys import currency_code3, hash_key
 from payvault.functions.temporal import on_any_utc_day, on_utc_days, utc_date, utc_midnight
 from payvault.model import LOAD_SRC, VAULT_TABLES
 from payvault.operators.insert_only import append_new, existing
+from payvault.operators.spread import spread
 from payvault.session import run_dir, use_utc
 from payvault.sources.tables import read_table
 
@@ -254,9 +255,12 @@ def _load(
     days: tuple[dt.date, dt.date] | None = None,
 ) -> None:
     """Load the vault from the staging rows of ``days``, sharing one per-operation aggregate across hub and links."""
-    ops = per_operation(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    one_day = days is not None and days[0] == days[1]
+    events = tx if one_day else spread(tx, "operation_id")
+    ops = per_operation(events).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load_rows(spark, vault_rows(tx, cur, currency_sources, ops), vault_dir, days=days)
+        rows = vault_rows(tx, cur, currency_sources, ops) | {"s_transaction_status": sat_transaction_status(events)}
+        load_rows(spark, rows, vault_dir, days=days)
     finally:
         ops.unpersist()
 
@@ -386,6 +390,11 @@ def _staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "stg_transactions"), read_table(spark, data_dir, "stg_currencies")
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transactions, dealt for groupings by operation."""
+    return spread(_staging(spark, data_dir)[0], "operation_id")
+
+
 def load_table(rows: DataFrame, vault_dir: str, name: str) -> DataFrame:
     """Insert the rows with new keys into one vault table and return the table as it then stands."""
     append_new(rows.sparkSession, rows, f"{vault_dir}/{name}", TABLE_KEYS[name])
@@ -401,7 +410,7 @@ def hub_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(hub_transactions(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "h_transactions")
+    return load_table(hub_transactions(_events(spark, data_dir)), run_dir(spark, "vault"), "h_transactions")
 
 
 def hub_currencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,19 +418,19 @@ def hub_currencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_transaction_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(link_transaction_account(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "l_transaction_account")
+    return load_table(link_transaction_account(_events(spark, data_dir)), run_dir(spark, "vault"), "l_transaction_account")
 
 
 def link_transaction_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(link_transaction_country(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "l_transaction_country")
+    return load_table(link_transaction_country(_events(spark, data_dir)), run_dir(spark, "vault"), "l_transaction_country")
 
 
 def link_transaction_currency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(link_transaction_currency(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "l_transaction_currency")
+    return load_table(link_transaction_currency(_events(spark, data_dir)), run_dir(spark, "vault"), "l_transaction_currency")
 
 
 def sat_transaction_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(sat_transaction_status(_staging(spark, data_dir)[0]), run_dir(spark, "vault"), "s_transaction_status")
+    return load_table(sat_transaction_status(_events(spark, data_dir)), run_dir(spark, "vault"), "s_transaction_status")
 
 
 def sat_currency_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:

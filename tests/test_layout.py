@@ -43,6 +43,13 @@ def test_checks_find_planted_violations(spark, sf001):
     assert len(dup) == 1 and dup[0]["n"] == 2
 
 
+def test_unique_check_bounds_the_keys_of_a_task(spark):
+    ids = spark.range(2_000_000).unionByName(spark.range(5, 7)).unionByName(spark.range(5, 6))
+    found = checks.check_unique({"stg_transactions": ids}, (("stg_transactions", "id"),))
+    assert sorted((row["key_value"], row["n"]) for row in found.collect()) == [("5", 3), ("6", 2)]
+    assert checks.repeated_keys(ids, "stg_transactions", "id").rdd.getNumPartitions() == 9
+
+
 def test_csv_round_trip(spark, sf01):
     tx = spark.read.parquet(f"{sf01}/stg_transactions.parquet")
     lines = layout.csv_lines(tx).select(F.lit("transactions/x.csv").alias("file"), F.col("id").alias("line_no"), "line")
