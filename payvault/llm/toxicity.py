@@ -210,7 +210,7 @@ class WordVotes(defaultdict):
 
 
 def features(word: str) -> list[str]:
-    return [word, *(word[:n] + "~" for n in BEGINNINGS if len(word) >= n)]
+    return [word, *[word[:n] + "~" for n in BEGINNINGS if len(word) >= n]]
 
 
 class ToxicityModel:
@@ -272,7 +272,7 @@ class ToxicityModel:
                 self.weights[feature] = number / (number + scale * against + DOUBT)
 
     def weigh(self, word: str) -> float:
-        return max((self.weights.get(f, 0.0) for w in self.restored(word) for f in features(w)), default=0.0)
+        return max([self.weights[f] for w in self.restored(word) for f in features(w) if f in self.weights], default=0.0)
 
 
 class Scorer(dict):
