@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from payvault.llm.words import text_list
+from payvault.session import use_small_batches
 from payvault.sources.tables import read_table
 
 ERROR_RATE = 0.1
@@ -165,7 +166,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
     hold nothing, null and empty items are not looked for, repeated documents are
     reported as often as they occur.
     """
-    found = docs.sparkSession.createDataFrame([], FOUND_SCHEMA)
+    found = use_small_batches(docs.sparkSession).createDataFrame([], FOUND_SCHEMA)
     for items in item_blocks(benchmark):
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(_reporter(items, error_rate), FOUND_SCHEMA))
     return found
@@ -190,6 +191,7 @@ def _reporter(items: list[Item], error_rate: float) -> Callable:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """``docs`` without the rows whose ``text`` holds a benchmark item; all columns unchanged."""
+    use_small_batches(docs.sparkSession)
     for items in item_blocks(benchmark):
         docs = docs.mapInArrow(_filter(items, error_rate), docs.schema)
     return docs

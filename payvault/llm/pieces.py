@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from payvault.llm.files import read_file
 from payvault.llm.words import WordCache, text_list
+from payvault.session import use_small_batches
 from payvault.sources.tables import read_table
 
 SPACE = "▁"
@@ -34,6 +35,8 @@ MARK = SPACE.encode()
 MODEL_FILE = "piece_bpe_32k.model"
 # Characters of text encoded before a batch of results is handed over.
 BATCH_CHARS = 2_000_000
+# Words that a worker process remembers from one task to the next; more would take memory from the work that follows.
+KEPT_WORDS = 50_000
 PIECES_SCHEMA = "doc_id long, ids binary, starts binary, stops binary, decoded string"
 
 
@@ -217,7 +220,10 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                     rows, chars = [], 0
             if rows:
                 yield _batch(rows)
+        if len(encoder.words) > KEPT_WORDS:
+            encoder.words.clear()
 
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(encode, PIECES_SCHEMA)
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from payvault.llm.near_dedup import PORTION, Shingles, WeightedSampler
 from payvault.llm.words import portions, text_list
 from payvault.operators.components import connected_components
-from payvault.session import broadcast_if_small, delete_folder, run_dir, stored
+from payvault.session import broadcast_if_small, delete_folder, run_dir, stored, use_small_batches
 from payvault.sources.tables import read_table
 
 # Texts without toxicity that every word is credited with, so that few sightings prove little.
@@ -365,7 +365,8 @@ def fit_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Rows without id, text or label teach nothing.  Without labels every text scores 0.  Texts are counted where they
     lie; only the model comes to the driver, which grows with the vocabulary.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
+    spark = use_small_batches(docs.sparkSession)
+    folder = run_dir(spark, "toxicity")
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text").where(F.length("text") > 0).join(broadcast_if_small(marks), "doc_id")
     texts = stored(texts.select("text", "toxic", F.xxhash64("text").alias("node")), f"{folder}/texts")
@@ -402,6 +403,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = pa.array([scorer.score(text) for text in text_list(batch["text"])], pa.float64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], scores], names=["doc_id", "score"])
 
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
@@ -413,6 +415,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> Dat
         for batch in batches:
             yield batch.filter(pa.array([scorer.score(text) < least for text in text_list(batch["text"])], pa.bool_()))
 
+    use_small_batches(docs.sparkSession)
     return docs.mapInArrow(clean, docs.schema)
 
 

@@ -3,9 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
+from payvault.llm import pieces
 from payvault.llm.pieces import Normaliser, PieceEncoder, encode_pieces
 
 TEXTS = [
@@ -31,6 +33,18 @@ def test_ids_equal_the_library(model):
         assert (starts[1:] == stops[:-1]).all() and starts[0] == 0 and stops[-1] == len(text.encode())
 
 
+def test_a_task_leaves_few_words_behind(spark, model):
+    texts = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(1000))) for i in range(60)], "doc_id long, text string")
+
+    def left(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(len(e.words) for e in pieces._ENCODERS.values())]})
+
+    assert encode_pieces(texts.coalesce(1), model).count() == 60
+    workers = spark.range(64).repartition(64).mapInArrow(left, "n long")
+    assert max(row["n"] for row in workers.collect()) <= pieces.KEPT_WORDS
+
+
 def test_spans_hold_the_text_of_their_piece(model):
     encoder = PieceEncoder(model)
     text = "The brown fox, naïve and 漢字."
